@@ -50,7 +50,7 @@ def _close(a, b, rel=1e-9):
 
 
 def _key(row):
-    return tuple((str(type(v[1])), repr(v[1]) if v[0] != "num" else f"{v[1]:.6e}") for v in row)
+    return tuple((str(type(v[1])), repr(v[1]) if v[0] != "num" else f"{v[1]:.12e}") for v in row)
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -68,4 +68,11 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w), f"width {len(g)} != {len(w)}"
-        assert all(_close(a, b, rel) for a, b in zip(g, w)), f"{g} != {w}"
+        if not all(_close(a, b, rel) for a, b in zip(g, w)):
+            only_got = [r for r in got if not any(_same(r, x, rel) for x in want)]
+            only_want = [r for r in want if not any(_same(r, x, rel) for x in got)]
+            raise AssertionError(f"only in Spark: {only_got[:5]}; only in SQL: {only_want[:5]}")
+
+
+def _same(a, b, rel) -> bool:
+    return len(a) == len(b) and all(_close(p, q, rel) for p, q in zip(a, b))
