@@ -101,20 +101,27 @@ def profile_counter_parts(
     segments: DataFrame,
     members: DataFrame,
     config: ReportConfig,
+    with_cutoff: bool = True,
 ) -> list[DataFrame]:
-    """One-row-or-less parts of the profile counters and of the two catalog gates."""
+    """One-row-or-less parts of the profile counters and of the two catalog gates.
+
+    ``with_cutoff=False`` leaves out the members subscribed before the cutoff,
+    for callers that count them per day themselves.
+    """
     nm = config.names
     state = profile_state(profiles, ["consent"])
     unsub = state.agg(F.count(F.when(F.col("consent") == "UNSUBSCRIBED", 1)).alias("unsubscribed"))
     subs = named_segments(segments, config.segment_name).agg(
         F.sum(F.coalesce("profile_count", F.lit(0))).alias("subscribers")
     )
-    before = subscribed_before(
-        profiles, members, segments, config.segment_name, config.cutoff, config.report_tz
-    ).agg(F.sum("before_cutoff").alias("subscribers_before_cutoff"))
     gates = has_name(catalog, nm.unsubscribed, "_has_unsub").unionByName(
         has_name(catalog, nm.subscribed, "_has_sub"), allowMissingColumns=True
     )
+    if not with_cutoff:
+        return [unsub, subs, gates]
+    before = subscribed_before(
+        profiles, members, segments, config.segment_name, config.cutoff, config.report_tz
+    ).agg(F.sum("before_cutoff").alias("subscribers_before_cutoff"))
     return [unsub, subs, before, gates]
 
 
@@ -153,7 +160,7 @@ def combine_counters(parts: list[DataFrame]) -> DataFrame:
     out = [
         F.col(f.name).cast(MONEY if f.name in MONEY_COUNTERS else "long").alias(f.name) for f in COUNTERS.fields
     ]
-    return folded.select(*out, F.col("subscribers_before_cutoff").cast("long"))
+    return folded.select(*out, F.col("subscribers_before_cutoff").cast("long"), has_sub.alias("list_gate"))
 
 
 def counter_row(
@@ -163,10 +170,16 @@ def counter_row(
     segments: DataFrame,
     members: DataFrame,
     config: ReportConfig,
+    with_cutoff: bool = True,
 ) -> DataFrame:
-    """All counters in one row: the sixteen report counters plus ``subscribers_before_cutoff``."""
+    """All counters in one row.
+
+    Besides the sixteen report counters the row holds ``subscribers_before_cutoff``
+    and ``list_gate`` (whether the catalog names the list-subscription type, without
+    which the subscriber counters are 0).
+    """
     event_part = fold_cells(counter_cells(events, catalog, config), config)
-    parts = [event_part, *profile_counter_parts(catalog, profiles, segments, members, config)]
+    parts = [event_part, *profile_counter_parts(catalog, profiles, segments, members, config, with_cutoff)]
     return combine_counters(parts)
 
 

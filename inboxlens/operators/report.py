@@ -9,7 +9,7 @@ one row per conversion type ("Active on Site", "Viewed Product"); only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.config import ReportConfig
@@ -54,15 +54,19 @@ def with_kpis(counters: DataFrame) -> DataFrame:
     )
 
 
-def report_rows(kpis: DataFrame, config: ReportConfig) -> DataFrame:
-    """The two report rows for ``config.as_of``, in the declared report schema."""
+def report_rows(kpis: DataFrame, config: ReportConfig, date: Column | None = None) -> DataFrame:
+    """The two report rows per KPI row, in the declared report schema.
+
+    ``date`` gives each row's report date label; by default it is the label of
+    ``config.as_of``.
+    """
     per_title = F.array(
         F.struct(F.lit(REPORT_TITLES[0]).alias("title"), F.col("active_on_site_rate").alias("conversion_rate")),
         F.struct(F.lit(REPORT_TITLES[1]).alias("title"), F.col("viewed_product_rate").alias("conversion_rate")),
     )
     exploded = kpis.withColumn("_t", F.explode(per_title))
     values = {
-        "date": F.lit(config.date_label),
+        "date": F.lit(config.date_label) if date is None else date,
         "title": F.col("_t.title"),
         "open_rate": F.col("open_rate"),
         "click_rate": F.col("click_rate"),

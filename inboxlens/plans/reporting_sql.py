@@ -61,7 +61,9 @@ def _unique_sum(where: str, by: str) -> str:
     )
 
 
-COUNTERS_CTE = f"""{PERIOD_EVENTS_CTE},
+def counters_cte(cutoff: str = CUTOFF) -> str:
+    """Counter and KPI CTEs for a subscriber cutoff given as a SQL instant literal."""
+    return f"""{PERIOD_EVENTS_CTE},
 {PROFILE_STATE_CTE.strip()},
 gates AS (
   SELECT
@@ -91,7 +93,7 @@ raw_counters AS (
       WHERE name = 'Placed Order' AND attributed_message_id <> '') AS attributed_revenue,
     (SELECT coalesce(sum(coalesce(profile_count, 0)), 0) FROM segments WHERE name = 'All Subscribers Segment') AS subscribers,
     (SELECT count(*) FROM named_members nm JOIN profile_state p USING (profile_id)
-      WHERE p.consent = 'SUBSCRIBED' AND p.consent_at < {CUTOFF}) AS subscribers_before_cutoff),
+      WHERE p.consent = 'SUBSCRIBED' AND p.consent_at < {cutoff}) AS subscribers_before_cutoff),
 counters AS (
   SELECT
     CAST(delivered AS BIGINT) AS delivered, CAST(bounced AS BIGINT) AS bounced,
@@ -122,6 +124,9 @@ kpis AS (
     coalesce(total_revenue::DOUBLE / nullif(total_orders, 0), 0.0) AS average_order_value
   FROM counters)"""
 
+
+COUNTERS_CTE = counters_cte()
+
 COUNTER_NAMES = [
     "delivered",
     "bounced",
@@ -149,8 +154,17 @@ def single_column_sql(column: str) -> str:
     return f"WITH {COUNTERS_CTE.strip()}\nSELECT {column} FROM kpis"
 
 
-KPI_REPORT_SQL = f"""WITH {COUNTERS_CTE.strip()}
-SELECT '04-30-2024' AS date, t.title, open_rate, click_rate, unsubscribed_rate, bounce_rate, delivery_rate,
+REPORT_COLUMNS = """date, title, open_rate, click_rate, unsubscribed_rate, bounce_rate, delivery_rate,
+  conversion_rate, revenue_per_email, product_purchase_rate, average_order_value, new_subscribers, subscriber_counts"""
+
+
+def report_rows_cte(label: str = "04-30-2024") -> str:
+    """A ``report_rows`` CTE: the two report rows from ``kpis`` under the date ``label``."""
+    return f"""report_rows AS (
+SELECT '{label}' AS date, t.title, open_rate, click_rate, unsubscribed_rate, bounce_rate, delivery_rate,
   CASE WHEN t.title = 'Active on Site' THEN active_on_site_rate ELSE viewed_product_rate END AS conversion_rate,
   revenue_per_email, product_purchase_rate, average_order_value, new_subscribers, subscribers AS subscriber_counts
-FROM kpis, (VALUES ('Active on Site'), ('Viewed Product')) AS t(title)"""
+FROM kpis, (VALUES ('Active on Site'), ('Viewed Product')) AS t(title))"""
+
+
+KPI_REPORT_SQL = f"WITH {COUNTERS_CTE.strip()},\n{report_rows_cte()}\nSELECT {REPORT_COLUMNS} FROM report_rows"
