@@ -40,17 +40,22 @@ def report_events(
     events: DataFrame,
     catalog: DataFrame,
     config: ReportConfig,
-    names: list[str],
+    names: list[str] | None,
     dimensions: list[str],
+    deduplicated: bool = False,
 ) -> DataFrame:
-    """Events of the report period whose type is one of ``names``.
+    """Events of the report period whose type is one of ``names`` (``None``: any catalog type).
 
     Copies are removed first (over all times, since the first copy decides the
     event), then the period filter, then the exact-name lookup. Null id
     dimensions become ``''``; ``month`` is the calendar month in the bucket zone.
+    ``deduplicated=True`` skips copy removal for an already clean event table.
     """
     carried = list(dict.fromkeys(CELL_INPUT + dimensions))
-    first = first_copies(events.select("event_id", "ingested_at", *carried), ["event_id", *carried])
+    if deduplicated:
+        first = events.select("event_id", *carried)
+    else:
+        first = first_copies(events.select("event_id", "ingested_at", *carried), ["event_id", *carried])
     ranged = in_range(first, config.start, config.end)
     named = with_metric_names(ranged, catalog, names)
     named = with_blank_dimensions(named)
@@ -78,6 +83,24 @@ def cells(events: DataFrame, by: list[str], keys: list[str] | None = None) -> Da
     )
 
 
+# Relative standard deviation of the HyperLogLog++ sketches behind approximate distinct counts.
+APPROX_RSD = 0.01
+
+
+def approx_cells(events: DataFrame, by: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Like :func:`cells`, with ``people`` estimated by HyperLogLog++ in a single aggregation.
+
+    Each map task keeps one fixed-size sketch per cell, so no shuffle carries
+    per-person rows; counts and totals stay exact.
+    """
+    lead = keys if keys is not None else [c for c in ("metric_id", "name") if c in events.columns]
+    return events.groupBy(*lead, *by, "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.approx_count_distinct("profile_id", APPROX_RSD).alias("people"),
+        F.sum(money(F.col("value"))).cast(MONEY).alias("total"),
+    )
+
+
 def metric_aggregate(
     events: DataFrame,
     catalog: DataFrame,

@@ -20,12 +20,13 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     return one.select("metric_id", *[F.col(f"_m.{c}").alias(c) for c in fields])
 
 
-def name_lookup(catalog: DataFrame, names: list[str]) -> DataFrame:
-    """``(metric_id, name)`` of every catalog id whose name is exactly one of ``names``."""
-    return catalog.where(F.col("name").isin(names)).select("metric_id", "name").distinct()
+def name_lookup(catalog: DataFrame, names: list[str] | None) -> DataFrame:
+    """``(metric_id, name)`` of every catalog id whose name is exactly one of ``names`` (``None``: all)."""
+    chosen = catalog if names is None else catalog.where(F.col("name").isin(names))
+    return chosen.select("metric_id", "name").distinct()
 
 
-def with_metric_names(events: DataFrame, catalog: DataFrame, names: list[str]) -> DataFrame:
+def with_metric_names(events: DataFrame, catalog: DataFrame, names: list[str] | None) -> DataFrame:
     """Events of the named types with their ``name``; unknown ids and other types drop out.
 
     The lookup holds one row per matching id, so repeated catalog entries never

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.config import ReportConfig
-from inboxlens.operators.aggregate import cells, report_events
+from inboxlens.operators.aggregate import approx_cells, cells, report_events
 from inboxlens.operators.audience import named_segments, profile_state, subscribed_before
 from inboxlens.operators.catalog import has_name
 from inboxlens.schemas import COUNTERS, MONEY
@@ -42,13 +42,21 @@ MONEY_COUNTERS = {"total_revenue", "attributed_revenue"}
 CELL_DIMENSIONS = ["message_id", "attributed_message_id", "attributed_flow_id", "bounce_type"]
 
 
-def counter_cells(events: DataFrame, catalog: DataFrame, config: ReportConfig) -> DataFrame:
+def counter_cells(
+    events: DataFrame,
+    catalog: DataFrame,
+    config: ReportConfig,
+    deduplicated: bool = False,
+    approximate: bool = False,
+) -> DataFrame:
     """Cells of the nine event types, each grouped by the dimensions its counters use.
 
-    Output: ``metric_id, name, dim1, dim2, month, n, people, total``.
+    Output: ``metric_id, name, dim1, dim2, month, n, people, total``. With
+    ``approximate=True`` ``people`` is a HyperLogLog++ estimate computed in one
+    aggregation step.
     """
     nm = config.names
-    ev = report_events(events, catalog, config, nm.event_counter_names(), CELL_DIMENSIONS)
+    ev = report_events(events, catalog, config, nm.event_counter_names(), CELL_DIMENSIONS, deduplicated)
     name = F.col("name")
     dim1 = (
         F.when(name.isin(nm.received, nm.opened, nm.clicked), F.col("message_id"))
@@ -59,6 +67,8 @@ def counter_cells(events: DataFrame, catalog: DataFrame, config: ReportConfig) -
     dim2 = F.when(name == nm.placed_order, F.col("attributed_flow_id")).otherwise(F.lit(""))
     shaped = ev.select("metric_id", "name", dim1.alias("dim1"), dim2.alias("dim2"), "month", "profile_id", "value")
     shaped = shaped.where(~(F.col("name").isin(nm.viewed_product, nm.active_on_site) & (F.col("dim1") == "")))
+    if approximate:
+        return approx_cells(shaped, ["dim1", "dim2"])
     return cells(shaped, ["dim1", "dim2"])
 
 
@@ -68,8 +78,8 @@ def _focus(config: ReportConfig) -> Column:
     return F.col("dim1") == F.lit(config.focus_message_id)
 
 
-def fold_cells(cell_df: DataFrame, config: ReportConfig) -> DataFrame:
-    """One row of the thirteen event counters from counter cells (0 when there are none)."""
+def fold_cells(cell_df: DataFrame, config: ReportConfig, by: list[str] | None = None) -> DataFrame:
+    """The thirteen event counters from counter cells: one row, or one row per ``by`` group."""
     nm = config.names
     name = F.col("name")
     attributed = F.col("dim1") != F.lit("")
@@ -92,7 +102,8 @@ def fold_cells(cell_df: DataFrame, config: ReportConfig) -> DataFrame:
         "total_orders": total(name == nm.placed_order, "n"),
         "total_revenue": total(name == nm.placed_order, "total"),
     }
-    return cell_df.agg(*[e.alias(k) for k, e in exprs.items()])
+    aggs = [e.alias(k) for k, e in exprs.items()]
+    return cell_df.groupBy(*by).agg(*aggs) if by else cell_df.agg(*aggs)
 
 
 def profile_counter_parts(
@@ -171,6 +182,7 @@ def counter_row(
     members: DataFrame,
     config: ReportConfig,
     with_cutoff: bool = True,
+    approximate: bool = False,
 ) -> DataFrame:
     """All counters in one row.
 
@@ -178,7 +190,7 @@ def counter_row(
     and ``list_gate`` (whether the catalog names the list-subscription type, without
     which the subscriber counters are 0).
     """
-    event_part = fold_cells(counter_cells(events, catalog, config), config)
+    event_part = fold_cells(counter_cells(events, catalog, config, approximate=approximate), config)
     parts = [event_part, *profile_counter_parts(catalog, profiles, segments, members, config, with_cutoff)]
     return combine_counters(parts)
 
