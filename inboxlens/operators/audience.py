@@ -39,9 +39,16 @@ def profile_state(profiles: DataFrame, fields: list[str] = STATE_FIELDS) -> Data
     return latest.select("profile_id", *[F.col(f"_s.{f}").alias(f) for f in fields])
 
 
-def profile_consent(profiles: DataFrame, zone: str) -> DataFrame:
-    """Current marketing consent per profile that has the consent record."""
-    state = profile_state(profiles, ["consent", "consent_timestamp", "has_marketing"])
+CONSENT_FIELDS = ["consent", "consent_timestamp", "has_marketing"]
+
+
+def profile_consent(profiles: DataFrame, zone: str, state: DataFrame | None = None) -> DataFrame:
+    """Current marketing consent per profile that has the consent record.
+
+    ``state`` may pass an already computed ``profile_state(profiles, CONSENT_FIELDS)``
+    so that one plan shares a single shuffle of the profiles.
+    """
+    state = state if state is not None else profile_state(profiles, CONSENT_FIELDS)
     return state.where("has_marketing").select(
         "profile_id",
         "consent",
@@ -84,9 +91,10 @@ def subscribed_before(
     name: str,
     cutoff: datetime,
     zone: str,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """One row per named segment: members subscribed with a consent time strictly before ``cutoff``."""
-    consent = profile_consent(profiles, zone)
+    consent = profile_consent(profiles, zone, state)
     early = consent.where((F.col("consent") == "SUBSCRIBED") & (F.col("consent_at") < instant(cutoff)))
     memberships = segment_memberships(members, segments, name)
     hits = memberships.join(early.select("profile_id"), "profile_id", "left_semi")

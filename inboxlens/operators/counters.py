@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from inboxlens.config import ReportConfig
 from inboxlens.operators.aggregate import approx_cells, cells, report_events
-from inboxlens.operators.audience import named_segments, profile_state, subscribed_before
+from inboxlens.functions.consent import parse_consent_time
+from inboxlens.functions.timecols import instant
+from inboxlens.operators.audience import CONSENT_FIELDS, named_segments, profile_state, segment_memberships
 from inboxlens.operators.catalog import has_name
 from inboxlens.schemas import COUNTERS, MONEY
 
@@ -120,20 +122,43 @@ def profile_counter_parts(
     for callers that count them per day themselves.
     """
     nm = config.names
-    state = profile_state(profiles, ["consent"])
-    unsub = state.agg(F.count(F.when(F.col("consent") == "UNSUBSCRIBED", 1)).alias("unsubscribed"))
     subs = named_segments(segments, config.segment_name).agg(
         F.sum(F.coalesce("profile_count", F.lit(0))).alias("subscribers")
     )
     gates = has_name(catalog, nm.unsubscribed, "_has_unsub").unionByName(
         has_name(catalog, nm.subscribed, "_has_sub"), allowMissingColumns=True
     )
+    people = person_counters(profiles, members, segments, config, with_cutoff)
+    return [people, subs, gates]
+
+
+def person_counters(
+    profiles: DataFrame,
+    members: DataFrame,
+    segments: DataFrame,
+    config: ReportConfig,
+    with_cutoff: bool = True,
+) -> DataFrame:
+    """One row: currently unsubscribed people and named-segment members subscribed before the cutoff.
+
+    Both come from one pass over the people's current state. Each person's
+    number of memberships in the named segments is joined to the state on
+    ``profile_id``; both sides are already grouped by ``profile_id``, so the join
+    needs no further shuffle. Members without a profiles row do not count.
+    """
+    state = profile_state(profiles, CONSENT_FIELDS)
+    unsub = F.count(F.when(F.col("consent") == "UNSUBSCRIBED", 1)).alias("unsubscribed")
     if not with_cutoff:
-        return [unsub, subs, gates]
-    before = subscribed_before(
-        profiles, members, segments, config.segment_name, config.cutoff, config.report_tz
-    ).agg(F.sum("before_cutoff").alias("subscribers_before_cutoff"))
-    return [unsub, subs, before, gates]
+        return state.agg(unsub)
+    named = segment_memberships(members, segments, config.segment_name)
+    per_person = named.groupBy("profile_id").agg(F.count(F.lit(1)).alias("_named"))
+    consent_at = parse_consent_time(F.col("consent_timestamp"), config.report_tz)
+    early = F.col("has_marketing") & (F.col("consent") == "SUBSCRIBED") & (consent_at < instant(config.cutoff))
+    joined = state.join(per_person, "profile_id", "left")
+    return joined.agg(
+        unsub,
+        F.coalesce(F.sum(F.when(early, F.col("_named"))), F.lit(0)).alias("subscribers_before_cutoff"),
+    )
 
 
 def combine_counters(parts: list[DataFrame]) -> DataFrame:
