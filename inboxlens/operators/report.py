@@ -115,3 +115,35 @@ def plain_decimal_text(c):
     as_decimal = text.try_cast("decimal(38,18)")
     plain = F.regexp_replace(F.regexp_replace(as_decimal.cast("string"), r"0+$", ""), r"\.$", ".0")
     return F.when(text.rlike("[eE]"), plain).otherwise(text)
+
+
+# Report columns shown as rates (with a percent sign) in the display form.
+PERCENT_COLUMNS = [
+    "open_rate",
+    "click_rate",
+    "unsubscribed_rate",
+    "bounce_rate",
+    "delivery_rate",
+    "conversion_rate",
+    "product_purchase_rate",
+]
+
+
+def display_header(name: str) -> str:
+    """``average_order_value`` -> ``Average Order Value``."""
+    return " ".join(w.capitalize() for w in name.split("_"))
+
+
+def report_display(report: DataFrame) -> DataFrame:
+    """The report as text under title-case headers; rates carry a percent sign, money and counts do not."""
+    cols = []
+    for f in report.schema.fields:
+        c = F.col(f.name)
+        if f.name in PERCENT_COLUMNS:
+            text = F.concat(plain_decimal_text(c), F.lit("%"))
+        elif f.dataType.typeName() == "double":
+            text = plain_decimal_text(c)
+        else:
+            text = c.cast("string")
+        cols.append(text.alias(display_header(f.name)))
+    return report.select(*cols)

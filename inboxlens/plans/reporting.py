@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_CONFIG, ReportConfig
 from inboxlens.operators import counters as C
-from inboxlens.operators.report import kpi_strings, report_rows, with_kpis
+from inboxlens.operators.report import kpi_strings, report_display, report_rows, with_kpis
 from inboxlens.sources.tables import Tables
 
 
@@ -36,6 +36,11 @@ def kpi_report(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CO
     return report_rows(kpis(spark, root, config), config)
 
 
+def kpi_report_display(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The day's report as display text under title-case headers."""
+    return report_display(kpi_report(spark, root, config))
+
+
 def kpi_strings_row(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Twelve headline KPIs as strings in one row."""
     return kpi_strings(kpis(spark, root, config))

@@ -13,7 +13,7 @@ import pytest
 
 from inboxlens.config import ReportConfig
 from inboxlens.operators.counters import counter_row
-from inboxlens.operators.report import kpi_strings, report_rows, with_kpis
+from inboxlens.operators.report import kpi_strings, report_display, report_rows, with_kpis
 from inboxlens.schemas import METRIC_CATALOG, METRIC_EVENTS, PROFILES, SEGMENT_MEMBERS, SEGMENTS
 
 NAMES = [
@@ -183,3 +183,12 @@ def test_plan_scans_events_once_without_python(account, spark):
     plan = buf.getvalue()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_report_display(account):
+    rows = report_display(report_rows(with_kpis(counter_row(*account, CONFIG)), CONFIG)).collect()
+    first = sorted(rows, key=lambda r: r["Title"])[0].asDict()
+    assert first["Open Rate"] == "50.0%"
+    assert first["Revenue Per Email"] == "10.0"
+    assert first["New Subscribers"] == "4"
+    assert first["Date"] == "04-30-2024"
