@@ -53,7 +53,12 @@ def report_events(
     """
     carried = list(dict.fromkeys(CELL_INPUT + dimensions))
     if deduplicated:
-        first = events.select("event_id", *carried)
+        first = events
+        if "month" in events.columns:
+            # A clean table partitioned by month: read only the partitions of the period.
+            months = config.months()
+            first = first.where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
+        first = first.select("event_id", *carried)
     else:
         first = first_copies(events.select("event_id", "ingested_at", *carried), ["event_id", *carried])
     ranged = in_range(first, config.start, config.end)

@@ -208,14 +208,18 @@ def counter_row(
     config: ReportConfig,
     with_cutoff: bool = True,
     approximate: bool = False,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """All counters in one row.
 
     Besides the sixteen report counters the row holds ``subscribers_before_cutoff``
     and ``list_gate`` (whether the catalog names the list-subscription type, without
-    which the subscriber counters are 0).
+    which the subscriber counters are 0). ``deduplicated=True`` takes the clean
+    event table (first copies of known types, partitioned by month) instead of
+    the raw export, which skips copy removal and reads only the period's months.
     """
-    event_part = fold_cells(counter_cells(events, catalog, config, approximate=approximate), config)
+    cell_df = counter_cells(events, catalog, config, deduplicated=deduplicated, approximate=approximate)
+    event_part = fold_cells(cell_df, config)
     parts = [event_part, *profile_counter_parts(catalog, profiles, segments, members, config, with_cutoff)]
     return combine_counters(parts)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from inboxlens.config import DEFAULT_CONFIG, ReportConfig
 from inboxlens.operators import counters as C
 from inboxlens.operators.report import kpi_strings, report_display, report_rows, with_kpis
+from inboxlens.schemas import CLEAN_EVENTS
 from inboxlens.sources.tables import Tables
 
 
@@ -21,6 +22,20 @@ def counter_row(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_C
     return C.counter_row(t.events, t.catalog, t.profiles, t.segments, t.members, config)
 
 
+def counter_summary_from_clean(
+    spark: SparkSession, root: str, clean_path: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The sixteen counters from a clean month-partitioned event table (as written by the ingest jobs).
+
+    The daily job over a long event history should read this table: copies are
+    already removed, and only the report period's month partitions are scanned.
+    """
+    t = Tables(spark, root)
+    events = spark.read.schema(CLEAN_EVENTS).parquet(clean_path)
+    row = C.counter_row(events, t.catalog, t.profiles, t.segments, t.members, config, deduplicated=True)
+    return row.select(*C.COUNTER_NAMES)
+
+
 def counter_summary(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """All sixteen report counters as one row."""
     return counter_row(spark, root, config).select(*C.COUNTER_NAMES)
