@@ -33,17 +33,25 @@ def _sum_when(cond, column: str) -> F.Column:
 
 
 def message_performance(events: DataFrame, catalog: DataFrame, config: ReportConfig) -> DataFrame:
-    """Per message and month: deliveries, distinct openers, clickers and bouncers, open and click rate."""
+    """Per message and month: deliveries, distinct openers, clickers and bouncers, open and click rate.
+
+    The first aggregation keys each person within (message, month, type id);
+    the second folds those rows per (message, month), so counting a type's
+    rows gives the sum of its per-cell distinct people without a third shuffle.
+    """
     nm = config.names
     names = [nm.received, nm.opened, nm.clicked, nm.bounced]
     ev = report_events(events, catalog, config, names, ["message_id"]).where(F.col("message_id") != "")
-    c = cells(ev, ["message_id"])
+    per_person = ev.groupBy("message_id", "month", "name", "metric_id", "profile_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     name = F.col("name")
-    per = c.groupBy("message_id", "month").agg(
+    known = F.col("profile_id").isNotNull()
+    per = per_person.groupBy("message_id", "month").agg(
         _sum_when(name == nm.received, "n").alias("delivered"),
-        _sum_when(name == nm.opened, "people").alias("openers"),
-        _sum_when(name == nm.clicked, "people").alias("clickers"),
-        _sum_when(name == nm.bounced, "people").alias("bouncers"),
+        _count_when((name == nm.opened) & known).alias("openers"),
+        _count_when((name == nm.clicked) & known).alias("clickers"),
+        _count_when((name == nm.bounced) & known).alias("bouncers"),
     )
     return per.withColumns(
         {

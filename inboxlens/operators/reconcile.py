@@ -31,10 +31,9 @@ SERVICE_MEASURES = {"count": "n", "unique": "people", "sum_value": "total"}
 TOLERANCE = 0.005
 
 
-def _cells_by(events: DataFrame, catalog: DataFrame, config: ReportConfig, by: list[str]) -> DataFrame:
-    """Cells of every catalog type grouped by ``by``, in long form (``measurement``, ``recomputed``)."""
-    ev = report_events(events, catalog, config, None, by)
-    c = cells(ev, by, keys=["metric_id"])
+def _cells_by(prepared: DataFrame, by: list[str]) -> DataFrame:
+    """Cells grouped by ``by``, in long form (``measurement``, ``recomputed``)."""
+    c = cells(prepared, by, keys=["metric_id"])
     dims = F.array(*[F.col(b) for b in by]) if by else F.array().cast("array<string>")
     measures = F.array(
         *[F.struct(F.lit(k).alias("measurement"), F.col(v).cast("double").alias("recomputed")) for k, v in SERVICE_MEASURES.items()]
@@ -58,6 +57,9 @@ def reconcile_aggregates(
     shapes = responses.select("response_id", F.array_join(by_cols, "|").alias("by_key"))
     stored = scan_aggregate_series(responses).join(shapes, "response_id", "inner")
     known = list(SERVICE_DIMENSIONS.values())
+    # One prepared event set for every request shape, so the copy removal runs once
+    # and each shape only adds its own cell aggregation.
+    prepared = report_events(events, catalog, config, None, known)
     # The request shapes in use are few; each needs one recomputation grouped its way.
     keys = [r["by_key"] for r in shapes.select("by_key").distinct().collect()]
     recomputed = None
@@ -65,7 +67,7 @@ def reconcile_aggregates(
         by = [b for b in key.split("|") if b] if key else []
         if any(b not in known for b in by):
             continue
-        part = _cells_by(events, catalog, config, by)
+        part = _cells_by(prepared, by)
         recomputed = part if recomputed is None else recomputed.unionByName(part)
     joined = stored.join(
         recomputed,
