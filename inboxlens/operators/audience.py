@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions.consent import marketing, parse_consent_time
 from inboxlens.functions.timecols import instant, local_wallclock
-from inboxlens.operators.joins import broadcast_if_small
 
 STATE_FIELDS = ["email", "consent", "consent_timestamp", "has_marketing"]
 
@@ -72,7 +71,7 @@ def named_segments(segments: DataFrame, name: str) -> DataFrame:
 
 def segment_memberships(members: DataFrame, segments: DataFrame, name: str) -> DataFrame:
     """Distinct ``(segment_id, profile_id)`` memberships of the segments named ``name``."""
-    seg_ids = broadcast_if_small(named_segments(segments, name).select("segment_id"))
+    seg_ids = named_segments(segments, name).select("segment_id")
     return members.join(seg_ids, "segment_id", "left_semi").select("segment_id", "profile_id").distinct()
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.operators.joins import broadcast_if_small
 
 
 def catalog_ids(catalog: DataFrame) -> DataFrame:
@@ -30,10 +29,11 @@ def with_metric_names(events: DataFrame, catalog: DataFrame, names: list[str] |
     """Events of the named types with their ``name``; unknown ids and other types drop out.
 
     The lookup holds one row per matching id, so repeated catalog entries never
-    repeat events. It is broadcast after a size check.
+    repeat events. Spark broadcasts it when its size is under the broadcast
+    threshold (checked again at run time by adaptive execution) and shuffles both
+    sides otherwise.
     """
-    lookup = broadcast_if_small(name_lookup(catalog, names))
-    return events.join(lookup, "metric_id", "inner")
+    return events.join(name_lookup(catalog, names), "metric_id", "inner")
 
 
 def has_name(catalog: DataFrame, name: str, alias: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType
 from inboxlens.functions.rates import rate
 from inboxlens.functions.timecols import epoch_seconds_utc_text
 from inboxlens.operators.aggregate import series_sum
-from inboxlens.operators.joins import broadcast_if_small
 from inboxlens.sources.documents import parse_aggregate_replies, parse_timelines, series_list
 
 
@@ -162,7 +161,6 @@ def metric_timelines(timelines: DataFrame, seed_timeline_id: int) -> DataFrame:
     entries = seed.select(F.posexplode("doc.data").alias("seed_position", "e")).select(
         F.col("seed_position").cast("int"), F.col("e.statistic_id").alias("statistic_id")
     )
-    entries = broadcast_if_small(entries)
     return entries.join(
         timelines.select(F.col("metric_id").alias("statistic_id"), "timeline_id", "fetched_at"),
         "statistic_id",

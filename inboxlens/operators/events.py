@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.dims import ID_DIMENSIONS, blank_if_null
@@ -36,13 +36,18 @@ def first_copies(events: DataFrame, columns: list[str] | None = None) -> DataFra
     ``columns`` limits what is carried through the shuffle (``event_id`` and
     ``ingested_at`` are always used). Copies with the same ``ingested_at`` are
     equal, and the remaining fields break any tie deterministically.
+
+    The copies of an event meet in one task after a shuffle on ``event_id`` and
+    are ranked there; Spark keeps only the first row per event before and after
+    the shuffle (a partial window group limit), so exact copies within a map
+    task never cross the network.
     """
     wanted = columns if columns is not None else events.columns
     carried = [c for c in wanted if c not in ("event_id", "ingested_at")]
-    picked = events.groupBy("event_id").agg(F.min(F.struct("ingested_at", *carried)).alias("_first"))
-    out = [F.col("event_id")]
-    out += [F.col(f"_first.{c}").alias(c) for c in wanted if c != "event_id"]
-    return picked.select(*out)
+    order = [F.col("ingested_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in carried]]
+    rank = F.row_number().over(Window.partitionBy("event_id").orderBy(*order))
+    ranked = events.select("event_id", "ingested_at", *carried).withColumn("_copy", rank)
+    return ranked.where(F.col("_copy") == 1).select(*wanted)
 
 
 def in_range(df: DataFrame, start: datetime, end: datetime, column: str = "occurred_at") -> DataFrame:

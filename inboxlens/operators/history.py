@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.timecols import parse_date_label
-from inboxlens.operators.joins import broadcast_if_small
 from inboxlens.schemas import REPORT, REPORT_KEYS, REPORT_VALUES
 from inboxlens.sources.versioned import VersionedTable, list_children, new_run_id, remove_own_path
 
@@ -90,8 +89,7 @@ def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     renamed = source.select(
         *REPORT_KEYS, *[F.col(c).alias(f"_new_{c}") for c in REPORT_VALUES], F.lit(True).alias("_matched")
     )
-    incoming = broadcast_if_small(renamed)
-    joined = target.join(incoming, REPORT_KEYS, "left")
+    joined = target.join(renamed, REPORT_KEYS, "left")
     matched = F.col("_matched").isNotNull()
     updated = joined.select(
         *REPORT_KEYS,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from inboxlens.functions.timecols import month_start
 from inboxlens.operators.catalog import catalog_ids
 from inboxlens.operators.events import first_copies, with_blank_dimensions
-from inboxlens.operators.joins import broadcast_if_small
 from inboxlens.schemas import CLEAN_EVENTS, METRIC_EVENTS, QUARANTINE
 from inboxlens.sources.versioned import VersionedTable
 
@@ -24,7 +23,7 @@ UNKNOWN_METRIC = "unknown metric_id"
 
 def split_known(events: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows with a catalog ``metric_id`` and, separately, the other rows with a reason."""
-    ids = broadcast_if_small(catalog_ids(catalog).select("metric_id"))
+    ids = catalog_ids(catalog).select("metric_id")
     known = events.join(ids, "metric_id", "left_semi")
     unknown = events.join(ids, "metric_id", "left_anti").withColumn("reason", F.lit(UNKNOWN_METRIC))
     return known, unknown

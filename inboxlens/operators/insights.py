@@ -20,7 +20,6 @@ from inboxlens.operators.audience import profile_state
 from inboxlens.operators.catalog import name_lookup
 from inboxlens.operators.counters import counter_cells, fold_cells
 from inboxlens.operators.events import first_copies, in_range
-from inboxlens.operators.joins import broadcast_if_small
 from inboxlens.schemas import MONEY
 
 
@@ -137,7 +136,7 @@ def profile_engagement(events: DataFrame, catalog: DataFrame, config: ReportConf
     cols = ["event_id", "metric_id", "profile_id", "occurred_at", "value"]
     first = first_copies(events.select("ingested_at", *cols), cols)
     ranged = in_range(first, config.start, config.end).where(F.col("profile_id").isNotNull())
-    lookup = broadcast_if_small(name_lookup(catalog, [nm.received, nm.opened, nm.clicked, nm.placed_order]))
+    lookup = name_lookup(catalog, [nm.received, nm.opened, nm.clicked, nm.placed_order])
     named = ranged.join(lookup, "metric_id", "left")
     name = F.col("name")
     is_order = name == nm.placed_order

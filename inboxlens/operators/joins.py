@@ -1,20 +1,27 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""How joins with small tables are planned.
 
-from __future__ import annotations
+Joins with the account's dimension tables (event types, segments, one run's
+report rows, a seed timeline's entries) carry no broadcast hint. Spark
+broadcasts such a side only when its estimated size is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution repeats that
+check on the actual size of each finished stage, turning a shuffle join into a
+broadcast join when the side proved small. A side that turns out large is
+joined by shuffling both sides, so nothing unbounded is ever broadcast.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-# Dimension tables of the account (event types, segments, one run's report rows) are
-# small by nature; this bound is the most rows ever sent to every executor.
-MAX_BROADCAST_ROWS = 100_000
+from pyspark.sql import SparkSession
 
+# Session settings that keep the size checks above in force.
+ADAPTIVE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    side turns out to be large; a large side then joins through a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def apply_adaptive_settings(spark: SparkSession) -> None:
+    """Turn on adaptive execution, skew-join splitting and the default broadcast threshold."""
+    for key, value in ADAPTIVE_SETTINGS.items():
+        spark.conf.set(key, value)

@@ -177,12 +177,16 @@ def test_repeated_copies_count_once(account, spark):
 
 
 def test_plan_scans_events_once_without_python(account, spark):
+    row = counter_row(*account, CONFIG)
+    row.collect()
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        counter_row(*account, CONFIG).explain()
+        row.explain()
     plan = buf.getvalue()
+    assert "isFinalPlan=true" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    # The small catalog lookup is broadcast once its size is known.
+    assert "BroadcastHashJoin" in plan
 
 
 def test_report_display(account):
