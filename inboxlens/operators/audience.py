@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.consent import marketing, parse_consent_time
@@ -34,8 +34,10 @@ def profile_state(profiles: DataFrame, fields: list[str] = STATE_FIELDS) -> Data
         "has_marketing": m.isNotNull(),
     }
     flat = profiles.select("profile_id", "updated", "page", *[source[f].alias(f) for f in fields])
-    latest = flat.groupBy("profile_id").agg(F.max(F.struct("updated", "page", *fields)).alias("_s"))
-    return latest.select("profile_id", *[F.col(f"_s.{f}").alias(f) for f in fields])
+    order = [F.col(c).desc_nulls_last() for c in ("updated", "page", *fields)]
+    latest = F.row_number().over(Window.partitionBy("profile_id").orderBy(*order))
+    ranked = flat.withColumn("_latest", latest)
+    return ranked.where(F.col("_latest") == 1).select("profile_id", *fields)
 
 
 CONSENT_FIELDS = ["consent", "consent_timestamp", "has_marketing"]
