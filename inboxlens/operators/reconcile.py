@@ -31,20 +31,35 @@ SERVICE_MEASURES = {"count": "n", "unique": "people", "sum_value": "total"}
 TOLERANCE = 0.005
 
 
-def _cells_by(prepared: DataFrame, by: list[str]) -> DataFrame:
-    """Cells grouped by ``by``, in long form (``measurement``, ``recomputed``)."""
-    c = cells(prepared, by, keys=["metric_id"])
-    dims = F.array(*[F.col(b) for b in by]) if by else F.array().cast("array<string>")
+def _cells_by_shape(prepared: DataFrame, shapes: list[list[str]]) -> DataFrame:
+    """Cells for every request shape in one aggregation, in long form.
+
+    Each event is expanded once per shape into ``(by_key, dimensions)`` (the
+    way grouping sets expand rows), so all shapes share one scan, one copy
+    removal and one two-step cell aggregation.
+    """
+    per_shape = F.array(
+        *[
+            F.struct(
+                F.lit("|".join(by)).alias("by_key"),
+                (F.array(*[F.col(b) for b in by]) if by else F.array().cast("array<string>")).alias("dimensions"),
+            )
+            for by in shapes
+        ]
+    )
+    expanded = prepared.select(
+        "metric_id", "month", "profile_id", "value", F.explode(per_shape).alias("shape")
+    ).select("metric_id", "month", "profile_id", "value", "shape.by_key", "shape.dimensions")
+    c = cells(expanded, ["by_key", "dimensions"], keys=["metric_id"])
     measures = F.array(
-        *[F.struct(F.lit(k).alias("measurement"), F.col(v).cast("double").alias("recomputed")) for k, v in SERVICE_MEASURES.items()]
+        *[
+            F.struct(F.lit(k).alias("measurement"), F.col(v).cast("double").alias("recomputed"))
+            for k, v in SERVICE_MEASURES.items()
+        ]
+    )
+    return c.select("metric_id", "by_key", "dimensions", "month", F.explode(measures).alias("m")).select(
+        "metric_id", "by_key", "dimensions", "month", "m.measurement", "m.recomputed"
     )
-    return c.select(
-        "metric_id",
-        F.lit("|".join(by)).alias("by_key"),
-        dims.alias("dimensions"),
-        "month",
-        F.explode(measures).alias("m"),
-    ).select("metric_id", "by_key", "dimensions", "month", "m.measurement", "m.recomputed")
 
 
 def reconcile_aggregates(
@@ -57,23 +72,17 @@ def reconcile_aggregates(
     shapes = responses.select("response_id", F.array_join(by_cols, "|").alias("by_key"))
     stored = scan_aggregate_series(responses).join(shapes, "response_id", "inner")
     known = list(SERVICE_DIMENSIONS.values())
-    # One prepared event set for every request shape, so the copy removal runs once
-    # and each shape only adds its own cell aggregation.
+    # One prepared event set serves every request shape.
     prepared = report_events(events, catalog, config, None, known)
-    # The request shapes in use are few; each needs one recomputation grouped its way.
+    # The request shapes in use are few (subsets of five dimensions); each is recomputed once.
     keys = [r["by_key"] for r in shapes.select("by_key").distinct().collect()]
-    recomputed = None
-    for key in keys:
-        by = [b for b in key.split("|") if b] if key else []
-        if any(b not in known for b in by):
-            continue
-        part = _cells_by(prepared, by)
-        recomputed = part if recomputed is None else recomputed.unionByName(part)
-    joined = stored.join(
-        recomputed,
-        ["metric_id", "by_key", "dimensions", "month", "measurement"],
-        "left",
-    ) if recomputed is not None else stored.withColumn("recomputed", F.lit(None).cast("double"))
+    wanted = [[b for b in k.split("|") if b] for k in keys]
+    wanted = [by for by in wanted if all(b in known for b in by)]
+    if wanted:
+        recomputed = _cells_by_shape(prepared, wanted)
+        joined = stored.join(recomputed, ["metric_id", "by_key", "dimensions", "month", "measurement"], "left")
+    else:
+        joined = stored.withColumn("recomputed", F.lit(None).cast("double"))
     value = F.coalesce(F.col("recomputed"), F.lit(0.0))
     diff = F.coalesce(F.col("value"), F.lit(0.0)) - value
     return joined.where(F.abs(diff) > F.lit(TOLERANCE)).select(
