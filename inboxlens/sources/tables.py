@@ -8,6 +8,7 @@ can prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the exported tables of one folder."""
+    """Lazy accessors for the exported tables of one folder.
+
+    Each table is read once per ``Tables`` object, so a job that uses a table in
+    several branches builds every branch on the same scan.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -33,34 +38,34 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    @property
+    @cached_property
     def events(self) -> DataFrame:
         return self._read("metric_events")
 
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         return self._read("metric_catalog")
 
-    @property
+    @cached_property
     def profiles(self) -> DataFrame:
         return self._read("profiles")
 
-    @property
+    @cached_property
     def segments(self) -> DataFrame:
         return self._read("segments")
 
-    @property
+    @cached_property
     def members(self) -> DataFrame:
         return self._read("segment_members")
 
-    @property
+    @cached_property
     def aggregate_responses(self) -> DataFrame:
         return self._read("aggregate_responses")
 
-    @property
+    @cached_property
     def timelines(self) -> DataFrame:
         return self._read("timelines")
 
-    @property
+    @cached_property
     def report_history_path(self) -> str:
         return table_path(self.root, "report_history")
