@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 import pytest
 
 from inboxlens.config import ReportConfig
+from inboxlens.operators.audience import subscribed_before
 from inboxlens.operators.counters import counter_row
 from inboxlens.operators.report import kpi_strings, report_display, report_rows, with_kpis
 from inboxlens.schemas import METRIC_CATALOG, METRIC_EVENTS, PROFILES, SEGMENT_MEMBERS, SEGMENTS
@@ -196,3 +197,11 @@ def test_report_display(account):
     assert first["Revenue Per Email"] == "10.0"
     assert first["New Subscribers"] == "4"
     assert first["Date"] == "04-30-2024"
+
+
+def test_subscribed_before_per_segment(account):
+    events, catalog, profiles, segments, members = account
+    rows = subscribed_before(
+        profiles, members, segments, CONFIG.segment_name, CONFIG.cutoff, CONFIG.report_tz
+    ).collect()
+    assert [(r["segment_id"], r["before_cutoff"]) for r in rows] == [("s1", 1)]
