@@ -47,4 +47,6 @@ def ingest_events(
     """Write the clean event table (partitioned by month) and the quarantine as new versions."""
     known, unknown = split_known(events, catalog)
     quarantine.write(unknown.select(*[F.col(f.name) for f in QUARANTINE.fields]))
-    clean.write(clean_events(known), partition_by=["month"])
+    # Sorting within each task keeps one open file per task and month, and gives
+    # every file a narrow event_id range for later id-range lookups.
+    clean.write(clean_events(known).sortWithinPartitions("month", "event_id"), partition_by=["month"])
