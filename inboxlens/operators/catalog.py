@@ -36,6 +36,8 @@ def with_metric_names(events: DataFrame, catalog: DataFrame, names: list[str] |
     return events.join(name_lookup(catalog, names), "metric_id", "inner")
 
 
-def has_name(catalog: DataFrame, name: str, alias: str) -> DataFrame:
-    """One row, one column: 1 when some catalog entry is named exactly ``name``, else 0."""
-    return catalog.agg(F.coalesce(F.max(F.when(F.col("name") == F.lit(name), 1)), F.lit(0)).alias(alias))
+def catalog_gates(catalog: DataFrame, names: dict[str, str]) -> DataFrame:
+    """One row: per alias, 1 when some catalog entry is named exactly like its name, else 0."""
+    return catalog.agg(
+        *[F.coalesce(F.max(F.when(F.col("name") == F.lit(n), 1)), F.lit(0)).alias(a) for a, n in names.items()]
+    )

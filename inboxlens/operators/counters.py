@@ -20,7 +20,7 @@ from inboxlens.operators.aggregate import approx_cells, cells, report_events
 from inboxlens.functions.consent import parse_consent_time
 from inboxlens.functions.timecols import instant
 from inboxlens.operators.audience import CONSENT_FIELDS, named_segments, profile_state, segment_memberships
-from inboxlens.operators.catalog import has_name
+from inboxlens.operators.catalog import catalog_gates
 from inboxlens.schemas import COUNTERS, MONEY
 
 EVENT_COUNTERS = [
@@ -125,9 +125,7 @@ def profile_counter_parts(
     subs = named_segments(segments, config.segment_name).agg(
         F.sum(F.coalesce("profile_count", F.lit(0))).alias("subscribers")
     )
-    gates = has_name(catalog, nm.unsubscribed, "_has_unsub").unionByName(
-        has_name(catalog, nm.subscribed, "_has_sub"), allowMissingColumns=True
-    )
+    gates = catalog_gates(catalog, {"_has_unsub": nm.unsubscribed, "_has_sub": nm.subscribed})
     people = person_counters(profiles, members, segments, config, with_cutoff)
     return [people, subs, gates]
 
