@@ -25,7 +25,7 @@ from inboxlens.config import ReportConfig
 from inboxlens.functions.dims import blank_if_null
 from inboxlens.functions.timecols import month_start
 from inboxlens.operators.catalog import with_metric_names
-from inboxlens.operators.events import first_copies, in_range, with_blank_dimensions
+from inboxlens.operators.events import first_copies_in_range, in_range, with_blank_dimensions
 from inboxlens.schemas import MONEY
 
 CELL_INPUT = ["metric_id", "profile_id", "occurred_at", "value"]
@@ -46,8 +46,9 @@ def report_events(
 ) -> DataFrame:
     """Events of the report period whose type is one of ``names`` (``None``: any catalog type).
 
-    Copies are removed first (over all times, since the first copy decides the
-    event), then the period filter, then the exact-name lookup. Null id
+    The first copy of each event decides it (over all times), then the period
+    filter applies, then the exact-name lookup; see :func:`first_copies_in_range`
+    for how that is planned without shuffling events outside the period. Null id
     dimensions become ``''``; ``month`` is the calendar month in the bucket zone.
     ``deduplicated=True`` skips copy removal for an already clean event table.
     """
@@ -59,9 +60,9 @@ def report_events(
             months = config.months()
             first = first.where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
         first = first.select("event_id", *carried)
+        ranged = in_range(first, config.start, config.end)
     else:
-        first = first_copies(events.select("event_id", "ingested_at", *carried), ["event_id", *carried])
-    ranged = in_range(first, config.start, config.end)
+        ranged = first_copies_in_range(events, config.start, config.end, ["event_id", *carried])
     named = with_metric_names(ranged, catalog, names)
     named = with_blank_dimensions(named)
     if "bounce_type" in dimensions:

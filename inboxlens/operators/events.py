@@ -50,6 +50,32 @@ def first_copies(events: DataFrame, columns: list[str] | None = None) -> DataFra
     return ranked.where(F.col("_copy") == 1).select(*wanted)
 
 
+def first_copies_in_range(
+    events: DataFrame, start: datetime, end: datetime, columns: list[str]
+) -> DataFrame:
+    """First copies of the events whose first copy occurred in ``[start, end)``.
+
+    Equal to ``in_range(first_copies(events, columns), start, end)``, planned so
+    that only a narrow pass touches every row:
+
+    1. per ``event_id``, the ``occurred_at`` of the earliest copy (a hash
+       aggregation over three fixed-width columns, with map-side partial
+       aggregation);
+    2. the wide columns are read with the period filter pushed into the scan,
+       restricted to the events found in step 1, and the first copy is picked
+       among them.
+
+    An event whose first copy lies in the period keeps that copy after the
+    filter, and it is still the earliest of the copies left, so step 2 picks the
+    same row as removing copies over all times would.
+    """
+    first_at = events.groupBy("event_id").agg(F.min_by("occurred_at", "ingested_at").alias("_first_at"))
+    in_period = in_range(first_at, start, end, "_first_at").select("event_id")
+    carried = [c for c in columns if c not in ("event_id", "ingested_at")]
+    candidates = in_range(events.select("event_id", "ingested_at", *carried), start, end)
+    return first_copies(candidates.join(in_period, "event_id", "left_semi"), columns)
+
+
 def in_range(df: DataFrame, start: datetime, end: datetime, column: str = "occurred_at") -> DataFrame:
     """Rows with ``start <= column < end`` (half open: an event exactly at ``end`` is left out)."""
     c = F.col(column)

@@ -19,7 +19,7 @@ from inboxlens.operators.aggregate import cells, money, report_events
 from inboxlens.operators.audience import profile_state
 from inboxlens.operators.catalog import name_lookup
 from inboxlens.operators.counters import counter_cells, fold_cells
-from inboxlens.operators.events import first_copies, in_range
+from inboxlens.operators.events import first_copies_in_range
 from inboxlens.schemas import MONEY
 
 
@@ -134,8 +134,7 @@ def profile_engagement(events: DataFrame, catalog: DataFrame, config: ReportConf
     """Per person with events in the period: emails received, opened, clicked, orders, revenue, last event."""
     nm = config.names
     cols = ["event_id", "metric_id", "profile_id", "occurred_at", "value"]
-    first = first_copies(events.select("ingested_at", *cols), cols)
-    ranged = in_range(first, config.start, config.end).where(F.col("profile_id").isNotNull())
+    ranged = first_copies_in_range(events, config.start, config.end, cols).where(F.col("profile_id").isNotNull())
     lookup = name_lookup(catalog, [nm.received, nm.opened, nm.clicked, nm.placed_order])
     named = ranged.join(lookup, "metric_id", "left")
     name = F.col("name")

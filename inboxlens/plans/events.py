@@ -14,8 +14,8 @@ from inboxlens.operators.events import (
     attributed,
     dedup_events,
     first_copies,
+    first_copies_in_range,
     for_message,
-    in_range,
     with_blank_dimensions,
 )
 from inboxlens.operators.ingest import ingest_events
@@ -26,8 +26,8 @@ from inboxlens.sources.versioned import VersionedTable, fresh_folder
 
 def filter_time_range(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Events of the report period (``start <= occurred_at < end``), null id dimensions as ''."""
-    events = dedup_events(Tables(spark, root).events)
-    return with_blank_dimensions(in_range(events, config.start, config.end)).select(*EVENT_COLUMNS)
+    events = first_copies_in_range(Tables(spark, root).events, config.start, config.end, EVENT_COLUMNS)
+    return with_blank_dimensions(events).select(*EVENT_COLUMNS)
 
 
 def top_message(events: DataFrame, catalog: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> str | None:
