@@ -14,7 +14,9 @@ from inboxlens.config import DEFAULT_CONFIG, ReportConfig
 from inboxlens.operators import counters as C
 from inboxlens.operators.report import kpi_strings, report_display, report_rows, with_kpis
 from inboxlens.schemas import CLEAN_EVENTS
+from inboxlens.operators.ingest import ingest_events
 from inboxlens.sources.tables import Tables
+from inboxlens.sources.versioned import VersionedTable, fresh_folder
 
 
 def counter_row(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -36,6 +38,20 @@ def counter_summary_from_clean(
     return row.select(*C.COUNTER_NAMES)
 
 
+def counter_summary_via_clean_table(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The daily counters the way a large account runs them: ingest, then count from the clean table.
+
+    The raw export is ingested once into a clean month-partitioned table (a new
+    versioned table below the work folder); the counters then read only the
+    period's partitions and need no copy removal.
+    """
+    t = Tables(spark, root)
+    clean = VersionedTable(spark, fresh_folder(spark, "clean-events"))
+    quarantine = VersionedTable(spark, fresh_folder(spark, "event-quarantine"))
+    ingest_events(t.events, t.catalog, clean, quarantine)
+    return counter_summary_from_clean(spark, root, clean.current(), config)
+
+
 def counter_summary(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """All sixteen report counters as one row."""
     return counter_row(spark, root, config).select(*C.COUNTER_NAMES)
