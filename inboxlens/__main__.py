@@ -35,6 +35,7 @@ def _config(args: argparse.Namespace) -> ReportConfig:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="inboxlens", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("counters", "report", "refresh", "backfill", "ingest"):

@@ -11,5 +11,6 @@ DIMENSIONS = ID_DIMENSIONS + ["bounce_type"]
 
 
 def blank_if_null(c: str | Column) -> Column:
+    """The column with null turned into ``''``."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(col, F.lit(""))

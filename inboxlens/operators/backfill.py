@@ -21,6 +21,7 @@ from inboxlens.operators.report import report_rows, with_kpis
 
 
 def day_sequence(first_day: date, last_day: date):
+    """The calendar dates from ``first_day`` to ``last_day`` as an array literal."""
     return F.sequence(F.lit(first_day), F.lit(last_day))
 
 

@@ -101,6 +101,7 @@ def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def staging_root(table: VersionedTable) -> str:
+    """Folder below the history table that holds one staging folder per running refresh."""
     return os.path.join(table.path, STAGING)
 
 

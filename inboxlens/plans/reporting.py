@@ -20,6 +20,7 @@ from inboxlens.sources.versioned import VersionedTable, fresh_folder
 
 
 def counter_row(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All counters of the report period as one row (the sixteen plus the cutoff count and list gate)."""
     t = Tables(spark, root)
     return C.counter_row(t.events, t.catalog, t.profiles, t.segments, t.members, config)
 

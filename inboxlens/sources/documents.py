@@ -29,6 +29,7 @@ def parse_aggregate_replies(responses: DataFrame) -> DataFrame:
 
 
 def series_list() -> Column:
+    """The list of series of a parsed aggregate reply."""
     return F.col("reply.data.attributes.data")
 
 

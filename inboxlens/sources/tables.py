@@ -16,6 +16,7 @@ from inboxlens.schemas import TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in folder ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -30,11 +30,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (none when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -49,6 +51,7 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def new_run_id() -> str:
+    """A random id naming the folders of one run."""
     return uuid.uuid4().hex
 
 

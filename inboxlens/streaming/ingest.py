@@ -46,6 +46,7 @@ def event_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int |
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The clean event table as written so far."""
     return spark.read.schema(CLEAN_EVENTS).parquet(clean_path)
 
 

@@ -57,6 +57,7 @@ def run_pipeline(
 
 
 def clean_table(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The pipeline's clean event table."""
     return spark.read.schema(CLEAN_EVENTS).parquet(layout.clean)
 
 
