@@ -7,7 +7,9 @@ marker exists. Readers take the published version with the highest sequence.
 A job that stops half-way leaves an unpublished folder that readers ignore, and
 the history it meant to replace stays current. Nothing is ever overwritten in
 place, so reading the current version while writing the next one is safe.
-This assumes one writer per table at a time.
+This assumes one writer per table at a time, and that the output committer
+writes its success marker (Hadoop's ``mapreduce.fileoutputcommitter.marksuccessfuljobs``,
+on by default; the S3A committers write it too).
 """
 
 from __future__ import annotations
