@@ -128,7 +128,12 @@ def refresh(table: VersionedTable, batch: DataFrame, seed: DataFrame | None = No
     run is removed afterwards, also when the run fails.
     """
     spark = table.spark
-    ensure_table(table, seed)
+    if table.exists():
+        ensure_table(table)
+        current = None
+    else:
+        # A new history is created by this run's version: the seed (or nothing) merged with the batch.
+        current = conform(seed) if seed is not None else spark.createDataFrame([], REPORT)
     run_id = new_run_id()
     stale = leftover_stages(table, run_id)
     if stale:
@@ -136,7 +141,8 @@ def refresh(table: VersionedTable, batch: DataFrame, seed: DataFrame | None = No
     folder = os.path.join(staging_root(table), run_id)
     try:
         staged = stage(spark, batch, folder)
-        merged = deduplicate(upsert(table.read(), staged))
+        target = table.read() if current is None else current
+        merged = deduplicate(upsert(target, staged))
         return table.write(merged)
     finally:
         remove_own_path(spark, folder)
