@@ -34,3 +34,17 @@ def test_same_rows_as_removing_copies_first(spark, copies, repeats):
     want = in_range(first_copies(events, COLUMNS), START, END)
     got = first_copies_in_range(events, START, END, COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hot_copy_group(spark):
+    # Made-up feed where one event's copies are a third of all rows.
+    hot = [(1, "a", BASE + timedelta(days=4), BASE + timedelta(days=5 + i % 3)) for i in range(3000)]
+    hot.append((1, "b", BASE + timedelta(days=9), BASE + timedelta(days=1)))
+    rest = [(i, "a", BASE + timedelta(days=i % 9), BASE + timedelta(days=i % 9)) for i in range(2, 6002)]
+    events = spark.createDataFrame(hot + rest, "event_id long, metric_id string, occurred_at timestamp, ingested_at timestamp")
+    firsts = {r["event_id"]: r for r in first_copies(events.repartition(8), COLUMNS).collect()}
+    assert len(firsts) == 6001
+    assert firsts[1]["metric_id"] == "b"
+    in_period = first_copies_in_range(events.repartition(8), START, END, COLUMNS).collect()
+    assert 1 not in {r["event_id"] for r in in_period}
+    assert len(in_period) == len([r for r in firsts.values() if START <= r["occurred_at"].astimezone(timezone.utc) < END])
