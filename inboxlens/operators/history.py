@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.functions.timecols import parse_date_label
+from inboxlens.functions.timecols import date_label, parse_date_label
 from inboxlens.schemas import REPORT, REPORT_KEYS, REPORT_VALUES
 from inboxlens.sources.versioned import VersionedTable, list_children, new_run_id, remove_own_path
 
@@ -180,3 +180,17 @@ def history_latest(history: DataFrame) -> DataFrame:
     rows = dated(history)
     latest = rows.agg(F.max("day").alias("day"))
     return rows.join(latest, "day", "inner").select(*REPORT_COLUMNS)
+
+
+def history_gaps(history: DataFrame) -> DataFrame:
+    """Per title, the calendar days between its first and last real report date that have no report.
+
+    The day range of each title is bounded by the history's own span, so the
+    generated days grow with the number of report days, not with the rows.
+    """
+    rows = dated(history)
+    span = rows.groupBy("title").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    days = span.select("title", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    present = rows.select("title", "day").distinct()
+    missing = days.join(present, ["title", "day"], "left_anti")
+    return missing.select(date_label(F.col("day")).alias("date"), "title", "day")

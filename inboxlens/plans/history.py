@@ -63,6 +63,11 @@ def history_latest(spark: SparkSession, root: str) -> DataFrame:
     return H.history_latest(stored_history(spark, root))
 
 
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Report days missing from the history between each title's first and last report."""
+    return H.history_gaps(stored_history(spark, root))
+
+
 def stage_batch(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The run's report rows staged under a run-unique folder and read back without repeats.
 

@@ -104,3 +104,11 @@ day_rows AS (
 {STORED},
 {_merged("day_rows")}
 SELECT DISTINCT {REPORT_COLUMNS} FROM merged"""
+
+HISTORY_GAPS_SQL = f"""WITH {DATED},
+span AS (SELECT title, min(day) AS first_day, max(day) AS last_day FROM dated WHERE day IS NOT NULL GROUP BY title),
+days AS (
+  SELECT title, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT strftime(d.day, '%m-%d-%Y') AS date, d.title, d.day
+FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM dated x WHERE x.title = d.title AND x.day = d.day)"""
