@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.llm import quality_rules
+from inboxlens.llm import piece_tokens, quality_rules, token_files
 from inboxlens.sources.tables import table_path
+from inboxlens.sources.versioned import fresh_folder
+
+# The id that closes each document in the token files.
+END_ID = 1
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +21,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return quality_rules.quality_report(table(spark, folder, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests."""
+    return piece_tokens.round_trip(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, number of ids and checksum, read back from newly written token files."""
+    target = fresh_folder(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), END_ID)
+    return token_files.read_tokens(spark, target, with_ids=False)
