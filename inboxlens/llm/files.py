@@ -32,6 +32,13 @@ def opened(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def listed(folder: str, suffix: str) -> list[str]:
+    """Addresses of the files in ``folder`` that end in ``suffix``, by name."""
+    store, path = opened(folder)
+    found = [f.path for f in store.get_file_info(fs.FileSelector(path)) if f.path.endswith(suffix)]
+    return [folder[: folder.index(path)] + name for name in sorted(found)]
+
+
 def new_name(suffix: str) -> tuple[int, str]:
     """The task's partition number and a file name for this attempt alone."""
     partition = TaskContext.get().partitionId()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.llm import piece_tokens, quality_rules, token_files
+from inboxlens.llm import decontamination, piece_tokens, quality_rules, token_files
 from inboxlens.sources.tables import table_path
 from inboxlens.sources.versioned import fresh_folder
 
@@ -38,3 +38,8 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "token-files")
     token_files.write_tokens(table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), END_ID)
     return token_files.read_tokens(spark, target, with_ids=False)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of benchmark items in every document."""
+    return decontamination.contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -32,7 +32,7 @@ ODD = [
 
 @pytest.fixture(scope="module")
 def docs(spark, sf001):
-    odd = spark.createDataFrame([(-i, t, "x") for i, t in enumerate(ODD)], "doc_id bigint, text string, ids string")
+    odd = spark.createDataFrame([(-1 - i, t, "x") for i, t in enumerate(ODD)], "doc_id bigint, text string, ids string")
     return spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").unionByName(odd, True)
 
 
