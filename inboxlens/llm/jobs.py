@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.llm import decontamination, piece_tokens, quality_rules, token_files
+from inboxlens.llm import decontamination, piece_tokens, quality_rules, similarity_join, token_files
 from inboxlens.sources.tables import table_path
 from inboxlens.sources.versioned import fresh_folder
 
@@ -43,3 +43,8 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of benchmark items in every document."""
     return decontamination.contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return similarity_join.near_duplicates(table(spark, folder, "documents"))
