@@ -5,13 +5,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from inboxlens.llm import decontamination, piece_tokens, quality_rules, similarity_join, token_files
+from pyspark.sql import functions as F
+
+from inboxlens.llm import (
+    decontamination,
+    piece_tokens,
+    quality_rules,
+    shards,
+    similarity_join,
+    token_files,
+    web_archive,
+)
 from inboxlens.sources.tables import table_path
 from inboxlens.sources.versioned import fresh_folder
 
 # The id that closes each document in the token files.
 END_ID = 1
+SHARDS = 40
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +58,18 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return similarity_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size, digest and record type."""
+    target = fresh_folder(spark, "archives")
+    web_archive.write_archives(table(spark, folder, "pages"), target)
+    return web_archive.record_report(web_archive.read_archives(spark, target))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, in ``SHARDS`` contiguous shards of nearly equal bytes."""
+    placed = shards.balanced_shards(table(spark, folder, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
