@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm import (
     decontamination,
+    personal_data,
     piece_tokens,
+    quality_model,
     quality_rules,
     shards,
     similarity_join,
@@ -73,3 +75,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality score of every document."""
+    return quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.findings_report(table(spark, folder, "documents"))
