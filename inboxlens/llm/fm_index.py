@@ -72,6 +72,9 @@ class FmIndex:
         for step in range(int(lengths.max(initial=0))):
             live = np.flatnonzero((step < lengths) & (low < high))
             symbol = flat[starts[live] + lengths[live] - 1 - step] + 1
+            known = symbol < len(self.before) - 1
+            high[live[~known]] = low[live[~known]]
+            live, symbol = live[known], symbol[known]
             low[live] = self.before[symbol] + self.rank(symbol, low[live])
             high[live] = self.before[symbol] + self.rank(symbol, high[live])
         return low, np.maximum(high, low)

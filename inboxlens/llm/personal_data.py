@@ -31,10 +31,10 @@ OTHER = "other"
 
 # A token with a digit; its core lies between signs that only surround it.
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-# Tokens with a shorter core identify nobody.
+# Tokens with a shorter core identify nobody, and neither do numbers that fail the checks of the known forms.
 LEAST_LENGTH = 8
 
-ROUNDS = 5
+ROUNDS = 6
 # Tokens that a pattern is assumed to have without trust, so that rare ones need more evidence.
 PRIOR = 1.0
 TRUSTED = 0.5
@@ -132,10 +132,11 @@ def graph(found: DataFrame) -> DataFrame:
         "start",
         "end",
         inside.alias("seed"),
+        F.col("core").rlike(r"\p{L}").alias("has_letter"),
         F.xxhash64("core").alias("instance"),
         F.concat(F.lit("before "), "word_before").alias("context"),
         F.concat(F.lit("shape "), F.regexp_replace("core", "[A-Za-z0-9]*[0-9][A-Za-z0-9]*", "#")).alias("shape"),
-    ).filter((F.col("end") - F.col("start") >= LEAST_LENGTH) | F.col("seed"))
+    ).filter(((F.col("end") - F.col("start") >= LEAST_LENGTH) & F.col("has_letter")) | F.col("seed")).drop("has_letter")
 
 
 def trusted_tokens(tokens: DataFrame) -> DataFrame:

@@ -71,6 +71,12 @@ def test_empty_tables(spark):
     assert decontamination.contamination_report(docs.limit(0), bench).count() == 0
 
 
+def test_phrases_with_symbols_that_the_text_lacks():
+    index = fm_index.FmIndex(np.array([1, 2, 1, 2]))
+    low, high = index.search(np.array([1, 2, 900, 1]), np.array([0, 1, 2, 3]), np.array([2, 2, 1, 1]))
+    assert (high - low).tolist() == [2, 0, 0, 2]
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(2)
     text = rng.integers(0, 3, 500)
