@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.llm.columnar import map_batches, pieces, shingle_sets
@@ -46,6 +46,10 @@ CHUNK = 1 << 12
 SHORT_LIST = 8
 # What a candidate pair costs, measured in emitted keys.
 PAIR_COST = 0.5
+# 64-bit words of parities that stand for a set in a first comparison.
+PARITY_WORDS = 16
+# Up to so many document ids (16 bytes each) go to every executor; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 # The order of a shingle has its frequency class above so many bits of its hash.
 _HASH_BITS = np.uint64(58)
 
@@ -68,9 +72,25 @@ def light_below(list_length: float) -> int:
     return size
 
 
+def parity_bits(own: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_WORDS`` * 64 parts of the hash range whether a set has an odd number of shingles there."""
+    odd = np.bincount(own >> np.uint64(64 - int(math.log2(64 * PARITY_WORDS))), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(n: str, m: str, bits: str, other: str) -> Column:
+    """False only for sets that can't be similar enough.
+
+    Each part with different parity holds a shingle that only one set has, and
+    similar sets have at most a ninth of their summed sizes of those.
+    """
+    apart = sum(F.bit_count(F.col(bits)[k].bitwiseXOR(F.col(other)[k])) for k in range(PARITY_WORDS))
+    return apart * (OF + SHARED) <= (F.col(n) + F.col(m)) * (OF - SHARED)
+
+
 def profiled(docs: DataFrame) -> DataFrame:
     """Two kinds of rows: one for each document, and the tasks' chunks of the shingle sketch."""
-    schema = "doc_id bigint, n_shingles bigint, digest binary, chunk int, counts binary"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, chunk int, counts binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(SKETCH, np.uint32)
@@ -83,6 +103,7 @@ def profiled(docs: DataFrame) -> DataFrame:
                     batch.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
                     none.cast(pa.int32()),
                     none.cast(pa.binary()),
                 ],
@@ -96,6 +117,7 @@ def profiled(docs: DataFrame) -> DataFrame:
                 none.cast(pa.int64()),
                 none.cast(pa.int64()),
                 none.cast(pa.binary()),
+                none.cast(pa.list_(pa.int64())),
                 pa.array([k for k, _ in chunks], pa.int32()),
                 pa.array([c for _, c in chunks], pa.binary()),
             ],
@@ -246,10 +268,20 @@ def candidates(keys: DataFrame) -> DataFrame:
     return stored(ordered.mapInArrow(run, "a bigint, b bigint, key bigint, n bigint, listed boolean"), "candidates")
 
 
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that sizes and parities don't rule out."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("bits").alias("bits_a"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("bits").alias("bits_b"))
+    both = pairs.join(left, "a").join(right, "b")
+    return both.filter(may_be_similar("n", "m", "bits_a", "bits_b")).select("a", "b").distinct()
+
+
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole texts are similar enough, by an exact count."""
     pairs = stored(pairs, "pairs")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "pair-documents")
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).join(wanted, "doc_id", "left_semi")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
@@ -271,14 +303,22 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(map_batches(joined, run, "a bigint, b bigint").distinct(), "similar-pairs")
 
 
-def _between_components(found: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of members of one long list that are in different components so far."""
+def _between_components(found: DataFrame, known: DataFrame, sets: DataFrame, one_list: bool) -> DataFrame:
+    """Pairs of members of one long list that are in different components so far.
+
+    With ``one_list`` each document counts in the first of its lists alone.
+    """
     members = found.filter("listed").join(known, F.col("a") == F.col("node"), "left")
     members = stored(members.select("key", "a", "n", F.coalesce("component", "a").alias("component")), "list-members")
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_ = members.join(stored(mixed.select("key"), "mixed-lists"), "key")
-    other = open_.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    near = (F.col("component") < F.col("other")) & (F.col("n") * OF >= F.col("m") * SHARED) & (F.col("m") * OF >= F.col("n") * SHARED)
+    if one_list:
+        open_ = open_.groupBy("a", "n", "component").agg(F.min("key").alias("key"))
+    open_ = stored(open_.join(sets.select(F.col("doc_id").alias("a"), "bits"), "a"), "open-lists")
+    other = open_.select(
+        "key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("bits").alias("other_bits")
+    )
+    near = (F.col("component") < F.col("other")) & may_be_similar("n", "m", "bits", "other_bits")
     return open_.join(other, "key").filter(near).select("a", "b").distinct()
 
 
@@ -286,16 +326,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     profile = profiled(docs)
     classes, list_length = frequency_classes(profile)
-    sets = profile.filter("chunk is null").select("doc_id", "n_shingles", "digest")
+    sets = profile.filter("chunk is null").select("doc_id", "n_shingles", "digest", "bits")
     usable = sets.filter("n_shingles > 0 and doc_id is not null")
     firsts = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("b")), "equal-sets")
     equal = usable.join(firsts, "digest").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
     found = candidates(keyed(docs, classes, light_below(list_length)))
-    links = stored(equal.union(verified(docs, found.filter("not listed").select("a", "b").distinct())), "links")
+    links = stored(equal.union(verified(docs, possible(found.filter("not listed").select("a", "b").distinct(), sets))), "links")
     known = stored(components(links), "components")
-    more = verified(docs, _between_components(found, known))
-    if more.limit(1).count():
-        known = stored(components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "components")
+    # One list of each document joins most of what is still apart, which leaves few lists to pair in full.
+    for one_list in (True, False):
+        more = verified(docs, _between_components(found, known, sets, one_list))
+        if more.limit(1).count():
+            before = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            known = stored(components(before.union(more)), "components")
     return sets.join(known, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
