@@ -44,7 +44,7 @@ def report_events(
     dimensions: list[str],
     deduplicated: bool = False,
 ) -> DataFrame:
-    """Events of the report period whose type is one of ``names`` (``None``: any catalog type).
+    """Events of the report period whose type is one of ``names`` (``None``: every type, also those that the catalog lacks).
 
     The first copy of each event decides it (over all times), then the period
     filter applies, then the exact-name lookup; see :func:`first_copies_in_range`
@@ -63,7 +63,7 @@ def report_events(
         ranged = in_range(first, config.start, config.end)
     else:
         ranged = first_copies_in_range(events, config.start, config.end, ["event_id", *carried])
-    named = with_metric_names(ranged, catalog, names)
+    named = ranged if names is None else with_metric_names(ranged, catalog, names)
     named = with_blank_dimensions(named)
     if "bounce_type" in dimensions:
         named = named.withColumn("bounce_type", blank_if_null("bounce_type"))

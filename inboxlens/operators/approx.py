@@ -19,8 +19,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_unique_cells(events: DataFrame, catalog: DataFrame, config: ReportConfig) -> DataFrame:
-    """Per event type (every catalog id), message and month: exact events and estimated people."""
-    ev = report_events(events, catalog, config, None, ["message_id"])
+    """Per event type (every id with events, in the catalog or not), message and month: exact events and estimated people."""
+    ev = report_events(events, catalog, config, None, ["message_id"]).where(F.col("metric_id").isNotNull())
     c = approx_cells(ev, ["message_id"], keys=["metric_id"])
     return c.select("metric_id", "message_id", "month", "n", F.col("people").alias("people_estimate"))
 

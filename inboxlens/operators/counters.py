@@ -41,6 +41,22 @@ EVENT_COUNTERS = [
 COUNTER_NAMES = [f.name for f in COUNTERS.fields]
 MONEY_COUNTERS = {"total_revenue", "attributed_revenue"}
 
+# The event type (a field of the configured names) that each event counter is computed from.
+COUNTED_TYPES = {
+    "delivered": "received",
+    "delivered_unique": "received",
+    "dropped": "dropped",
+    "spam": "spam",
+    "opened": "opened",
+    "clicked": "clicked",
+    "bounced": "bounced",
+    "viewed_product": "viewed_product",
+    "active_on_site": "active_on_site",
+    "attributed_revenue": "placed_order",
+    "attributed_buyers": "placed_order",
+    "total_orders": "placed_order",
+    "total_revenue": "placed_order",
+}
 CELL_DIMENSIONS = ["message_id", "attributed_message_id", "attributed_flow_id", "bounce_type"]
 
 
@@ -50,23 +66,30 @@ def counter_cells(
     config: ReportConfig,
     deduplicated: bool = False,
     approximate: bool = False,
+    names: list[str] | None = None,
 ) -> DataFrame:
-    """Cells of the nine event types, each grouped by the dimensions its counters use.
+    """Cells of the nine event types (or those in ``names``), each grouped by the dimensions its counters use.
 
     Output: ``metric_id, name, dim1, dim2, month, n, people, total``. With
     ``approximate=True`` ``people`` is a HyperLogLog++ estimate computed in one
     aggregation step.
     """
     nm = config.names
-    ev = report_events(events, catalog, config, nm.event_counter_names(), CELL_DIMENSIONS, deduplicated)
-    name = F.col("name")
-    dim1 = (
-        F.when(name.isin(nm.received, nm.opened, nm.clicked), F.col("message_id"))
-        .when(name == nm.bounced, F.col("bounce_type"))
-        .when(name.isin(nm.viewed_product, nm.active_on_site, nm.placed_order), F.col("attributed_message_id"))
-        .otherwise(F.lit(""))
-    )
-    dim2 = F.when(name == nm.placed_order, F.col("attributed_flow_id")).otherwise(F.lit(""))
+    names = nm.event_counter_names() if names is None else names
+    ev = report_events(events, catalog, config, names, CELL_DIMENSIONS, deduplicated)
+    first_dimensions = {
+        "message_id": [nm.received, nm.opened, nm.clicked],
+        "bounce_type": [nm.bounced],
+        "attributed_message_id": [nm.viewed_product, nm.active_on_site, nm.placed_order],
+    }
+    # Only dimensions of the wanted types appear, so the scan reads no other columns.
+    dim1 = F.lit("")
+    for column, types in first_dimensions.items():
+        if set(types) & set(names):
+            dim1 = F.when(F.col("name").isin(types), F.col(column)).otherwise(dim1)
+    dim2 = F.lit("")
+    if nm.placed_order in names:
+        dim2 = F.when(F.col("name") == nm.placed_order, F.col("attributed_flow_id")).otherwise(dim2)
     shaped = ev.select("metric_id", "name", dim1.alias("dim1"), dim2.alias("dim2"), "month", "profile_id", "value")
     shaped = shaped.where(~(F.col("name").isin(nm.viewed_product, nm.active_on_site) & (F.col("dim1") == "")))
     if approximate:
@@ -122,14 +145,18 @@ def profile_counter_parts(
     for callers that count them per day themselves.
     """
     nm = config.names
-    subs = named_segments(segments, config.segment_name).agg(
-        F.sum(F.coalesce("profile_count", F.lit(0))).alias("subscribers")
-    )
+    subs = segment_sizes_total(segments, config)
     gates = catalog_gates(catalog, {"_has_unsub": nm.unsubscribed, "_has_sub": nm.subscribed})
     people = person_counters(profiles, members, segments, config, with_cutoff)
     return [people, subs, gates]
 
 
+def segment_sizes_total(segments: DataFrame, config: ReportConfig) -> DataFrame:
+    """One row: the summed stored sizes of the segments with the report's segment name."""
+    named = named_segments(segments, config.segment_name)
+    return named.agg(F.sum(F.coalesce("profile_count", F.lit(0))).alias("subscribers"))
+
+
 def person_counters(
     profiles: DataFrame,
     members: DataFrame,
@@ -197,6 +224,32 @@ def combine_counters(parts: list[DataFrame]) -> DataFrame:
     return folded.select(*out, F.col("subscribers_before_cutoff").cast("long"), has_sub.alias("list_gate"))
 
 
+def _some_counters(
+    events: DataFrame,
+    catalog: DataFrame,
+    profiles: DataFrame,
+    segments: DataFrame,
+    members: DataFrame,
+    config: ReportConfig,
+    deduplicated: bool,
+    wanted: set[str],
+) -> DataFrame:
+    """The counter row built from the parts that ``wanted`` needs."""
+    nm = config.names
+    parts = []
+    types = sorted({getattr(nm, COUNTED_TYPES[c]) for c in wanted if c in COUNTED_TYPES})
+    if types:
+        parts.append(fold_cells(counter_cells(events, catalog, config, deduplicated=deduplicated, names=types), config))
+    with_cutoff = bool(wanted & {"subscribers_before_cutoff", "new_subscribers"})
+    if with_cutoff or "unsubscribed" in wanted:
+        parts.append(person_counters(profiles, members, segments, config, with_cutoff))
+    if wanted & {"subscribers", "new_subscribers"}:
+        parts.append(segment_sizes_total(segments, config))
+    if wanted - set(COUNTED_TYPES):
+        parts.append(catalog_gates(catalog, {"_has_unsub": nm.unsubscribed, "_has_sub": nm.subscribed}))
+    return combine_counters(parts)
+
+
 def counter_row(
     events: DataFrame,
     catalog: DataFrame,
@@ -207,6 +260,7 @@ def counter_row(
     with_cutoff: bool = True,
     approximate: bool = False,
     deduplicated: bool = False,
+    wanted: list[str] | None = None,
 ) -> DataFrame:
     """All counters in one row.
 
@@ -215,7 +269,11 @@ def counter_row(
     which the subscriber counters are 0). ``deduplicated=True`` takes the clean
     event table (first copies of known types, partitioned by month) instead of
     the raw export, which skips copy removal and reads only the period's months.
+    ``wanted`` names the counters that the caller uses: only their tables and event
+    types are read, and the other columns hold 0.
     """
+    if wanted is not None:
+        return _some_counters(events, catalog, profiles, segments, members, config, deduplicated, set(wanted))
     cell_df = counter_cells(events, catalog, config, deduplicated=deduplicated, approximate=approximate)
     event_part = fold_cells(cell_df, config)
     parts = [event_part, *profile_counter_parts(catalog, profiles, segments, members, config, with_cutoff)]

@@ -30,6 +30,22 @@ KPI_COLUMNS = [
     "average_order_value",
 ]
 
+_RECIPIENTS = ["delivered", "bounced", "spam", "dropped"]
+# The counters that each KPI is computed from.
+KPI_COUNTERS = {
+    "total_recipients": _RECIPIENTS,
+    "open_rate": ["opened", "delivered"],
+    "click_rate": ["clicked", "delivered"],
+    "unsubscribed_rate": ["unsubscribed", *_RECIPIENTS],
+    "bounce_rate": _RECIPIENTS,
+    "delivery_rate": _RECIPIENTS,
+    "active_on_site_rate": ["active_on_site", "delivered"],
+    "viewed_product_rate": ["viewed_product", "delivered"],
+    "revenue_per_email": ["attributed_revenue", "delivered"],
+    "product_purchase_rate": ["attributed_buyers", "delivered_unique"],
+    "average_order_value": ["total_revenue", "total_orders"],
+}
+
 REPORT_TITLES = ["Active on Site", "Viewed Product"]
 
 

@@ -49,7 +49,8 @@ def filter_dimension(spark: SparkSession, root: str, message_id: str | None = No
     t = Tables(spark, root)
     if message_id is None:
         message_id = top_message(t.events, t.catalog)
-    return for_message(dedup_events(t.events), message_id or "").select(*EVENT_COLUMNS)
+    events = t.events.limit(0) if message_id is None else for_message(dedup_events(t.events), message_id)
+    return events.select(*EVENT_COLUMNS)
 
 
 def filter_attributed(spark: SparkSession, root: str) -> DataFrame:

@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_CONFIG, ReportConfig
 from inboxlens.operators import counters as C
-from inboxlens.operators.report import kpi_strings, report_display, report_rows, with_kpis
+from inboxlens.operators.report import KPI_COUNTERS, kpi_strings, report_display, report_rows, with_kpis
 from inboxlens.schemas import CLEAN_EVENTS
 from inboxlens.operators.ingest import ingest_events
 from inboxlens.sources.tables import Tables
 from inboxlens.sources.versioned import VersionedTable, fresh_folder
 
 
-def counter_row(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All counters of the report period as one row (the sixteen plus the cutoff count and list gate)."""
+def counter_row(
+    spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG, wanted: list[str] | None = None
+) -> DataFrame:
+    """All counters of the report period as one row (the sixteen plus the cutoff count and list gate).
+
+    With ``wanted`` only what those counters need is read; the others are 0.
+    """
     t = Tables(spark, root)
-    return C.counter_row(t.events, t.catalog, t.profiles, t.segments, t.members, config)
+    return C.counter_row(t.events, t.catalog, t.profiles, t.segments, t.members, config, wanted=wanted)
 
 
 def counter_summary_from_clean(
@@ -68,6 +73,16 @@ def kpi_report(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CO
     return report_rows(kpis(spark, root, config), config)
 
 
+def kpi_report_from_clean(
+    spark: SparkSession, root: str, clean_path: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The day's two report rows from a clean month-partitioned event table."""
+    t = Tables(spark, root)
+    events = spark.read.schema(CLEAN_EVENTS).parquet(clean_path)
+    row = C.counter_row(events, t.catalog, t.profiles, t.segments, t.members, config, deduplicated=True)
+    return report_rows(with_kpis(row), config)
+
+
 def kpi_report_display(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The day's report as display text under title-case headers."""
     return report_display(kpi_report(spark, root, config))
@@ -80,7 +95,7 @@ def kpi_strings_row(spark: SparkSession, root: str, config: ReportConfig = DEFAU
 
 def _one_counter(name: str):
     def job(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-        return counter_row(spark, root, config).select(name)
+        return counter_row(spark, root, config, [name]).select(name)
 
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` counter of the report period as one row."
@@ -89,7 +104,7 @@ def _one_counter(name: str):
 
 def _one_kpi(name: str):
     def job(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-        return kpis(spark, root, config).select(F.col(name))
+        return with_kpis(counter_row(spark, root, config, KPI_COUNTERS[name])).select(F.col(name))
 
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` KPI of the report period as one row."

@@ -38,16 +38,22 @@ def parse_timelines(timelines: DataFrame) -> DataFrame:
     return timelines.withColumn("doc", F.from_json("body", TIMELINE_BODY))
 
 
-def read_pages(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _documents(spark: SparkSession, path: str, schema: StructType, indented: bool) -> DataFrame:
+    """Whole documents; one that can't be read stops the job, so none goes missing unseen."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", indented).json(path)
+
+
+def read_pages(spark: SparkSession, path: str, schema: StructType, indented: bool = False) -> DataFrame:
     """Concatenate the ``data`` items of every page document under ``path`` (no deduplication).
 
     Pages are JSON Lines files, one page envelope per line; each page is a
-    separate row, so the pages of a large export are read in parallel.
+    separate row, so the pages of a large export are read in parallel. With
+    ``indented`` every file is one document over several lines.
     """
-    pages = spark.read.schema(schema).json(path)
+    pages = _documents(spark, path, schema, indented)
     return pages.select(F.explode("data").alias("item")).select("item.*")
 
 
-def read_resources(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_resources(spark: SparkSession, path: str, schema: StructType, indented: bool = False) -> DataFrame:
     """Single-object documents: one row per document with the fields of ``data``."""
-    return spark.read.schema(schema).json(path).select("data.*")
+    return _documents(spark, path, schema, indented).select("data.*")
