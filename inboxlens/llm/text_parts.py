@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from inboxlens.llm.columnar import ranges, string_array, text_buffers
 
 # Parts whose ids a worker remembers.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 200_000
 
 
 class PartTokens:
