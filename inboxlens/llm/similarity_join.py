@@ -72,10 +72,21 @@ def light_below(list_length: float) -> int:
     return size
 
 
-def parity_bits(own: np.ndarray) -> np.ndarray:
-    """For each of ``PARITY_WORDS`` * 64 parts of the hash range whether a set has an odd number of shingles there."""
-    odd = np.bincount(own >> np.uint64(64 - int(math.log2(64 * PARITY_WORDS))), minlength=64 * PARITY_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def parity_bits(own: np.ndarray, parts: int = 64 * PARITY_WORDS) -> np.ndarray:
+    """For each of ``parts`` (a power of two) of the hash range whether a set has an odd number of shingles there."""
+    odd = np.bincount(own >> np.uint64(65 - parts.bit_length()), minlength=parts) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def fine_parities(own: np.ndarray) -> bytes | None:
+    """Parities of as many parts as a large set has shingles; the usual number of parts says little about it."""
+    return parity_bits(own, 1 << len(own).bit_length()).tobytes() if len(own) > 64 * PARITY_WORDS else None
+
+
+def parts_apart(x: bytes, y: bytes) -> int:
+    """In how many parts two fine parities differ, in the wider parts of the smaller set."""
+    few, many = sorted((np.unpackbits(np.frombuffer(p, np.uint8)) for p in (x, y)), key=len)
+    return int((np.bitwise_xor.reduce(many.reshape(len(few), -1), axis=1) != few).sum())
 
 
 def may_be_similar(n: str, m: str, bits: str, other: str) -> Column:
@@ -90,7 +101,7 @@ def may_be_similar(n: str, m: str, bits: str, other: str) -> Column:
 
 def profiled(docs: DataFrame) -> DataFrame:
     """Two kinds of rows: one for each document, and the tasks' chunks of the shingle sketch."""
-    schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, chunk int, counts binary"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, fine binary, chunk int, counts binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(SKETCH, np.uint32)
@@ -103,7 +114,8 @@ def profiled(docs: DataFrame) -> DataFrame:
                     batch.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_bits(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([fine_parities(s) for s in sets], pa.binary()),
                     none.cast(pa.int32()),
                     none.cast(pa.binary()),
                 ],
@@ -118,6 +130,7 @@ def profiled(docs: DataFrame) -> DataFrame:
                 none.cast(pa.int64()),
                 none.cast(pa.binary()),
                 none.cast(pa.list_(pa.int64())),
+                none.cast(pa.binary()),
                 pa.array([k for k, _ in chunks], pa.int32()),
                 pa.array([c for _, c in chunks], pa.binary()),
             ],
@@ -270,10 +283,19 @@ def candidates(keys: DataFrame) -> DataFrame:
 
 def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that sizes and parities don't rule out."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("bits").alias("bits_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("bits").alias("bits_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    return both.filter(may_be_similar("n", "m", "bits_a", "bits_b")).select("a", "b").distinct()
+    left = sets.selectExpr("doc_id a", "n_shingles n", "bits bits_a", "fine fine_a")
+    right = sets.selectExpr("doc_id b", "n_shingles m", "bits bits_b", "fine fine_b")
+    both = pairs.join(left, "a").join(right, "b").filter(may_be_similar("n", "m", "bits_a", "bits_b"))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        kept = [
+            x is None or y is None or parts_apart(x, y) * (OF + SHARED) <= size * (OF - SHARED)
+            for size, x, y in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))
+        ]
+        return pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    sized = both.select("a", "b", (F.col("n") + F.col("m")).alias("size"), "fine_a", "fine_b")
+    return map_batches(sized, run, "a bigint, b bigint").distinct()
 
 
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -326,7 +348,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     profile = profiled(docs)
     classes, list_length = frequency_classes(profile)
-    sets = profile.filter("chunk is null").select("doc_id", "n_shingles", "digest", "bits")
+    sets = profile.filter("chunk is null").select("doc_id", "n_shingles", "digest", "bits", "fine")
     usable = sets.filter("n_shingles > 0 and doc_id is not null")
     firsts = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("b")), "equal-sets")
     equal = usable.join(firsts, "digest").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
@@ -335,7 +357,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = stored(components(links), "components")
     # One list of each document joins most of what is still apart, which leaves few lists to pair in full.
     for one_list in (True, False):
-        more = verified(docs, _between_components(found, known, sets, one_list))
+        more = verified(docs, possible(_between_components(found, known, sets, one_list), sets))
         if more.limit(1).count():
             before = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
             known = stored(components(before.union(more)), "components")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from inboxlens.llm import similarity_join
@@ -77,3 +78,14 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert similarity_join.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_fine_parities_never_rule_out_similar_sets():
+    rng = np.random.default_rng(5)
+    for size in (1020, 1500, 2040, 5000):
+        own = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+        for changed in (0, size // 10, size // 2):
+            other = np.unique(np.concatenate([own[changed:], rng.integers(0, 1 << 64, changed + 30, np.uint64)]))
+            x, y = similarity_join.fine_parities(own), similarity_join.fine_parities(other)
+            if x and y:
+                assert similarity_join.parts_apart(x, y) <= len(np.setxor1d(own, other))
