@@ -25,7 +25,7 @@ _MULTIPLIERS = np.array(
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 # Bytes of texts and other columns that are worked on at a time.
-PIECE_BYTES = 24 << 20
+PIECE_BYTES = 8 << 20
 
 # The byte table that lower-cases A-Z only.
 LOWER = np.arange(256, dtype=np.uint8)
