@@ -1,12 +1,12 @@
 """Month-level results kept current while events stream in.
 
-Distinct people do not add up across batches, so a month's cells cannot be
-updated from the new events alone. Instead every month touched by a batch is
-recomputed whole from the clean event table (reading only that month's
-partition) and appended to a log with the batch id. The current result is, per
-month, the rows of the latest batch that recomputed it; a replayed batch
-appends identical rows. State therefore lives in the clean table, the log and
-the stream's checkpoint, and a restart never changes the final result.
+Monthly cells keep sums for each person, so a batch only adds its new events.
+The report counters instead recompute every month touched by a batch from the
+clean event table (reading only that month's partition) and append it to a log
+with the batch id. Their current result is, per month, the rows of the latest
+batch that recomputed it; a replayed batch appends identical rows. State lives
+in the clean table, the logs and the stream's checkpoint, and a restart never
+changes the final result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.config import ReportConfig
-from inboxlens.operators.aggregate import cells
+from inboxlens.functions.timecols import month_start
+from inboxlens.operators.aggregate import money
 from inboxlens.operators.counters import combine_counters, counter_cells, fold_cells, profile_counter_parts
 from inboxlens.schemas import MONEY
 from inboxlens.sources.versioned import path_exists
@@ -45,21 +46,32 @@ def _only(clean: DataFrame, months: list[date]) -> DataFrame:
 
 
 class MonthlyCells:
-    """Per ``(metric_id, month)`` over all times: events, distinct people and exact value."""
+    """Per ``(metric_id, month)`` over all times and types: events, distinct people and exact value.
 
-    def __init__(self, catalog: DataFrame, log_path: str):
-        self.catalog = catalog
-        self.log = MonthLog(log_path)
+    Each batch appends the sums of its new events for each person; the cells
+    are added up when they are read. A replayed batch finds at most the events
+    of its first run new, so for each batch and person the fullest row counts.
+    """
 
-    def __call__(self, clean: DataFrame, months: list[date], batch_id: int) -> None:
-        ev = _only(clean, months).select("metric_id", "month", "profile_id", "value")
-        self.log.append(cells(ev, [], keys=["metric_id"]), batch_id)
+    def __init__(self, log_path: str):
+        self.log_path = log_path
+
+    def __call__(self, new_events: DataFrame, batch_id: int) -> None:
+        month = month_start(F.col("occurred_at")).alias("month")
+        sums = new_events.groupBy("metric_id", month, "profile_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(money(F.col("value"))).cast(MONEY).alias("total")
+        )
+        sums.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.log_path)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        cur = self.log.current(spark)
-        if cur is None:
+        if not path_exists(spark, self.log_path):
             return spark.createDataFrame([], "metric_id string, month date, n bigint, people bigint, total decimal(18,2)")
-        return cur.select("metric_id", "month", "n", "people", F.col("total").cast(MONEY))
+        runs = spark.read.parquet(self.log_path).groupBy("batch_id", "metric_id", "month", "profile_id")
+        once = runs.agg(F.max_by("total", "n").alias("total"), F.max("n").alias("n"))
+        people = once.groupBy("metric_id", "month", "profile_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        return people.groupBy("metric_id", "month").agg(
+            F.sum("n").alias("n"), F.count("profile_id").alias("people"), F.sum("total").cast(MONEY).alias("total")
+        )
 
 
 class StreamingCounters:

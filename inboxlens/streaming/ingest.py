@@ -15,8 +15,9 @@ committing progress) a no-op, so together with the checkpointed source offsets
 every event lands exactly once. Because the feed is in arrival order, the
 first copy of an event always arrives in the earliest batch that holds it.
 
-Each batch can also hand the months it touched to month-level maintainers
-(see :mod:`inboxlens.streaming.cells`), which recompute those months whole.
+Before anything is stored, the batch's new events of all types, also unknown
+ones, go to the event hooks; afterwards the months it touched go to the month
+hooks, which recompute those months whole (see :mod:`inboxlens.streaming.cells`).
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from inboxlens.operators.events import first_copies
 from inboxlens.operators.ingest import clean_events, split_known
 from inboxlens.schemas import CLEAN_EVENTS, METRIC_EVENTS, QUARANTINE
 from inboxlens.sources.versioned import path_exists
 
 MonthHook = Callable[[DataFrame, list, int], None]
+EventHook = Callable[[DataFrame, int], None]
 
 
 def event_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,14 +74,25 @@ class CleanEventWriter:
         clean_path: str,
         quarantine_path: str,
         month_hooks: list[MonthHook] | None = None,
+        event_hooks: list[EventHook] | None = None,
     ):
         self.catalog = catalog
         self.clean_path = clean_path
         self.quarantine_path = quarantine_path
         self.month_hooks = month_hooks or []
+        self.event_hooks = event_hooks or []
+
+    def _new_events(self, batch: DataFrame) -> DataFrame:
+        """First copies of the batch's events that are neither stored nor set aside yet."""
+        first = first_copies(batch, ["event_id", "metric_id", "profile_id", "occurred_at", "value"])
+        for path, schema in ((self.clean_path, CLEAN_EVENTS), (self.quarantine_path, QUARANTINE)):
+            first = _not_yet_stored(batch.sparkSession, first, path, schema, ["event_id"])
+        return first
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        for hook in self.event_hooks:
+            hook(self._new_events(batch), batch_id)
         known, unknown = split_known(batch, self.catalog)
         bad = unknown.select(*[f.name for f in QUARANTINE.fields]).dropDuplicates(["event_id", "ingested_at"])
         bad = _not_yet_stored(spark, bad, self.quarantine_path, QUARANTINE, ["event_id", "ingested_at"])
@@ -110,11 +124,12 @@ def start_ingest(
     quarantine_path: str,
     checkpoint_path: str,
     month_hooks: list[MonthHook] | None = None,
+    event_hooks: list[EventHook] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; progress is kept in ``checkpoint_path``."""
-    writer = CleanEventWriter(catalog, clean_path, quarantine_path, month_hooks)
+    writer = CleanEventWriter(catalog, clean_path, quarantine_path, month_hooks, event_hooks)
     stream = event_feed(spark, feed_path, max_files_per_trigger)
     sink = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_path)
     sink = sink.trigger(availableNow=True) if available_now else sink.trigger(processingTime="1 minute")

@@ -39,7 +39,7 @@ def run_pipeline(
     Running it again with the same layout continues from the checkpoint.
     """
     catalog = Tables(spark, tables_root).catalog
-    monthly = MonthlyCells(catalog, layout.cells)
+    monthly = MonthlyCells(layout.cells)
     counters = StreamingCounters(catalog, config, layout.counters)
     query = start_ingest(
         spark,
@@ -48,7 +48,8 @@ def run_pipeline(
         layout.clean,
         layout.quarantine,
         layout.checkpoint,
-        month_hooks=[monthly, counters],
+        month_hooks=[counters],
+        event_hooks=[monthly],
         available_now=True,
         max_files_per_trigger=max_files_per_trigger,
     )

@@ -26,8 +26,8 @@ def events(spark, rows):
 def test_first_copy_wins_and_replays_add_nothing(spark):
     catalog = spark.createDataFrame([("rcv", "Received Email", None, T, None, 1)], METRIC_CATALOG)
     base = fresh_folder(spark, "stream-test")
-    cells = MonthlyCells(catalog, os.path.join(base, "cells"))
-    writer = CleanEventWriter(catalog, os.path.join(base, "clean"), os.path.join(base, "quarantine"), [cells])
+    cells = MonthlyCells(os.path.join(base, "cells"))
+    writer = CleanEventWriter(catalog, os.path.join(base, "clean"), os.path.join(base, "quarantine"), event_hooks=[cells])
     first = events(spark, [(1, "rcv", 7, 2, 2, "a"), (2, "rcv", 8, 3, 3, "a"), (3, "zzz", 8, 3, 3, "a")])
     later = events(spark, [(1, "rcv", 7, 2, 9, "b"), (4, "rcv", 7, 4, 9, "a"), (4, "rcv", 7, 4, 9, "a")])
     writer(first, 0)
@@ -38,4 +38,4 @@ def test_first_copy_wins_and_replays_add_nothing(spark):
     quarantined = spark.read.parquet(os.path.join(base, "quarantine")).collect()
     assert [r["event_id"] for r in quarantined] == [3]
     got = {(r["metric_id"], r["n"], r["people"]) for r in cells.result(spark).collect()}
-    assert got == {("rcv", 3, 2)}
+    assert got == {("rcv", 3, 2), ("zzz", 1, 1)}
