@@ -47,6 +47,7 @@ def ingest_events(
     """Write the clean event table (partitioned by month) and the quarantine as new versions."""
     known, unknown = split_known(events, catalog)
     quarantine.write(unknown.select(*[F.col(f.name) for f in QUARANTINE.fields]))
-    # Sorting within each task keeps one open file per task and month, and gives
-    # every file a narrow event_id range for later id-range lookups.
-    clean.write(clean_events(known).sortWithinPartitions("month", "event_id"), partition_by=["month"])
+    # Dealt out by month, so that the number of files follows the size of the data;
+    # adaptive execution splits large months. Sorting keeps one open file per task.
+    by_month = clean_events(known).hint("rebalance", "month")
+    clean.write(by_month.sortWithinPartitions("month", "event_id"), partition_by=["month"])

@@ -178,11 +178,8 @@ def domain_deliverability(events: DataFrame, catalog: DataFrame, profiles: DataF
 
 def arrivals(events: DataFrame) -> DataFrame:
     """One row per event: ``occurred_at`` of its first copy and its arrival (earliest ``ingested_at``)."""
-    picked = events.groupBy("event_id").agg(F.min(F.struct("ingested_at", "occurred_at")).alias("_f"))
-    return picked.select(
-        "event_id",
-        F.col("_f.occurred_at").alias("occurred_at"),
-        F.col("_f.ingested_at").alias("arrived_at"),
+    return events.groupBy("event_id").agg(
+        F.min_by("occurred_at", "ingested_at").alias("occurred_at"), F.min("ingested_at").alias("arrived_at")
     )
 
 
@@ -209,8 +206,15 @@ def late_month_recompute(events: DataFrame, last_run: datetime) -> DataFrame:
 
 
 def duplicate_event_audit(events: DataFrame) -> DataFrame:
-    """Per event type id: stored rows, distinct events, exact repeats and redeliveries."""
-    distinct_rows = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Per event type id: stored rows, distinct events, exact repeats and redeliveries.
+
+    Rows are compared by a digest, so their long properties stay out of the shuffle.
+    """
+    text = [F.col(c).cast("string") for c in events.columns]
+    # The length before each value keeps neighbouring values apart; a null has none.
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]
+    rows = events.select("metric_id", "event_id", F.unhex(F.sha2(F.concat(*parts), 256)).alias("_digest"))
+    distinct_rows = rows.groupBy("metric_id", "event_id", "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     per_event = distinct_rows.groupBy("metric_id", "event_id").agg(
         F.sum("_copies").alias("_stored"), F.count(F.lit(1)).alias("_variants")
     )
