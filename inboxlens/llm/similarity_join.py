@@ -79,8 +79,8 @@ def parity_bits(own: np.ndarray, parts: int = 64 * PARITY_WORDS) -> np.ndarray:
 
 
 def fine_parities(own: np.ndarray) -> bytes | None:
-    """Parities of as many parts as a large set has shingles; the usual number of parts says little about it."""
-    return parity_bits(own, 1 << len(own).bit_length()).tobytes() if len(own) > 64 * PARITY_WORDS else None
+    """Parities of at least four parts for each shingle, where the usual parts are fewer; null for smaller sets."""
+    return parity_bits(own, 4 << len(own).bit_length()).tobytes() if len(own) > 16 * PARITY_WORDS else None
 
 
 def parts_apart(x: bytes, y: bytes) -> int:

@@ -82,7 +82,7 @@ def test_empty_table(spark):
 
 def test_fine_parities_never_rule_out_similar_sets():
     rng = np.random.default_rng(5)
-    for size in (1020, 1500, 2040, 5000):
+    for size in (300, 1020, 2040, 5000):
         own = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
         for changed in (0, size // 10, size // 2):
             other = np.unique(np.concatenate([own[changed:], rng.integers(0, 1 << 64, changed + 30, np.uint64)]))
