@@ -3,7 +3,10 @@
 One pass counts words, symbols, repeated lines and repeated passages of every
 whole text. Mergeable quantile sketches of the derived ratios, one for each
 language and source, give every group its own limits: a document is rejected
-where a ratio lies far outside the usual range of its group. Two fixed rules
+where a ratio lies far outside the usual range of its group. That range is the
+narrowest one with half of the group's documents, so junk doesn't widen it while
+it is the smaller part. The fewer documents a group has, the more the range of
+its language counts. Two fixed rules
 hold everywhere: a text needs ``MIN_WORDS`` words, and repeated eight-word
 windows may cover at most ``MAX_REPEATED_PERCENT`` percent of them.
 
@@ -28,11 +31,13 @@ WINDOW = 8
 
 # Size parameter of the sketches: about 1.3% rank error.
 SKETCH_K = 200
-# Groups of fewer documents use the sketches of their language, merged over all sources.
-MIN_GROUP = 500
-# How many interquartile ranges beyond the quartiles still count as usual.
+# The usual range of a language counts as much as so many documents of the group itself.
+LANGUAGE_WEIGHT = 10
+# Ranks between which the narrowest half is sought, in equal steps.
+STEPS = 8
+# How many widths of the usual range beyond its ends are still accepted.
 FENCE = 6.0
-# Ratios that have limits, with the smallest interquartile range to assume.
+# Ratios that have limits, with the smallest width of the usual range to assume.
 SPREADS = {"symbols_per_word": 0.03, "upper_share": 0.03, "duplicate_line_share": 0.05, "word_length": 0.4}
 # Further different lines that every text is assumed to have.
 LINES_ASSUMED = 5
@@ -140,12 +145,19 @@ def _ratios() -> dict[str, Column]:
     }
 
 
+def narrowest_half(sketch: str) -> Column:
+    """``low`` and ``high`` of the narrowest range that holds half of a sketch's values."""
+    at = [F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(k / STEPS)) for k in range(STEPS + 1)]
+    halves = [F.struct((b - a).alias("width"), a.alias("low"), b.alias("high")) for a, b in zip(at, at[STEPS // 2 :])]
+    return F.array_min(F.array(*halves))
+
+
 def limits(stats: DataFrame) -> DataFrame:
-    """Lowest and highest usual value of each ratio for every language and source.
+    """Lowest and highest accepted value of each ratio for every language and source.
 
     ``stats`` has the columns of ``with_stats`` with ``lang`` and ``source``
     inside ``doc``. Sketches are built inside each task and merged, first by
-    source and then by language for groups below ``MIN_GROUP`` documents.
+    source and then by language.
     """
     rows = stats.filter(~base_failed()).select(
         F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source"), *[c.alias(n) for n, c in _ratios().items()]
@@ -156,20 +168,17 @@ def limits(stats: DataFrame) -> DataFrame:
         ),
         "quality-sketches",
     )
-    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(f"all_{n}") for n in SPREADS])
-    both = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    picked = both.select(
-        "g.lang", "g.source", *[F.when(F.col("n") >= MIN_GROUP, F.col(n)).otherwise(F.col(f"all_{n}")).alias(n) for n in SPREADS]
-    )
-    quartile = lambda n, q: F.kll_sketch_get_quantile_double(F.col(n), F.lit(q))
+    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(n) for n in SPREADS])
+    languages = languages.select("lang", *[narrowest_half(n).alias(f"all_{n}") for n in SPREADS])
+    own = groups.select("lang", "source", "n", *[narrowest_half(n).alias(n) for n in SPREADS])
+    both = own.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
+    share = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
     out = []
     for name, least in SPREADS.items():
-        spread = F.greatest(quartile(name, 0.75) - quartile(name, 0.25), F.lit(least)) * FENCE
-        out += [
-            (quartile(name, 0.25) - spread).alias(f"low_{name}"),
-            (quartile(name, 0.75) + spread).alias(f"high_{name}"),
-        ]
-    return stored(picked.select("lang", "source", *out), "quality-limits")
+        low, high = (F.col(name)[end] * share + F.col(f"all_{name}")[end] * (1 - share) for end in ("low", "high"))
+        spread = F.greatest(high - low, F.lit(least)) * FENCE
+        out += [(low - spread).alias(f"low_{name}"), (high + spread).alias(f"high_{name}")]
+    return stored(both.select("g.lang", "g.source", *out), "quality-limits")
 
 
 def judged(stats: DataFrame, group_limits: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from inboxlens.llm import quality_rules
@@ -65,6 +66,24 @@ def test_unusual_documents_of_a_group_go_and_ordinary_ones_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(400) if i % 20}
 
 
+def prose(rng, bars=0, junk=False):
+    """Invented prose, with so many table bars among its 80 words or with symbols after every word."""
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) + "***" * junk for _ in range(80)]
+    return " ".join(w + "|" * (i < bars) for i, w in enumerate(words))
+
+
+@pytest.mark.parametrize("size", [40, 499, 501])
+def test_verdicts_do_not_turn_with_the_size_of_a_source(spark, size):
+    # One source writes tables, and a third of another one is junk; a larger plain one sets the language's range.
+    rng = random.Random(2)
+    rows = [(i, prose(rng), "en", "plain", "fine") for i in range(5 * size)]
+    rows += [(i, prose(rng, bars=rng.randint(36, 44)), "en", "tables", "fine") for i in range(size)]
+    rows += [(i, prose(rng, junk=i % 3 == 0), "en", "mixed", "fine" if i % 3 else "junk") for i in range(size)]
+    kept = quality_rules.good_documents(spark.createDataFrame(rows, SCHEMA)).groupBy("source", "n_words").count().collect()
+    clean = size - len(range(0, size, 3))
+    assert {tuple(r) for r in kept} == {("plain", "fine", 5 * size), ("tables", "fine", size), ("mixed", "fine", clean)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality_rules.quality_report(docs).count() == 0
