@@ -31,7 +31,7 @@ OTHER = "other"
 
 # A token with a digit; its core lies between signs that only surround it.
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-# Tokens with a shorter core identify nobody, and neither do numbers that fail the checks of the known forms.
+# Tokens with a shorter core identify nobody.
 LEAST_LENGTH = 8
 
 ROUNDS = 6
@@ -77,14 +77,32 @@ def _is_card(value: Column) -> Column:
     return F.when(F.char_length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False)
 
 
+def _is_ip(value: Column) -> Column:
+    small = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+    return value.rlike(rf"^{small}(?:\.{small}){{3}}$")
+
+
+def _is_phone(value: Column) -> Column:
+    return F.char_length(_digits(value)).between(8, 15)
+
+
+def fails_check(core: Column) -> Column:
+    """Whether a token has one of the known forms but not its check: such numbers identify nobody."""
+    card = core.rlike(f"^{CARD}$") & F.char_length(_digits(core)).between(16, 19)
+    return (
+        (card & ~_is_card(core))
+        | (core.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") & ~_is_ip(core))
+        | (core.rlike(f"^{PHONE}$") & ~_is_phone(core))
+    )
+
+
 def known_forms(text: Column) -> Column:
     """Findings of the fixed forms as an array of ``kind``, ``start`` and ``end``, by kind and then by place."""
-    small = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
     forms = [
         ("email", EMAIL, text.contains("@"), lambda v: F.lit(True)),
-        ("ip", IP, text.rlike(r"[0-9]\.[0-9]"), lambda v: v.rlike(rf"^{small}(?:\.{small}){{3}}$")),
+        ("ip", IP, text.rlike(r"[0-9]\.[0-9]"), _is_ip),
         ("card", CARD, text.rlike("[0-9]"), _is_card),
-        ("phone", PHONE, text.contains("+"), lambda v: F.char_length(_digits(v)).between(8, 15)),
+        ("phone", PHONE, text.contains("+"), _is_phone),
     ]
     return F.concat(*[_findings(text, *form) for form in forms])
 
@@ -127,16 +145,22 @@ def graph(found: DataFrame) -> DataFrame:
         F.lower("token.word_before").alias("word_before"),
     )
     inside = F.exists("known", lambda k: (k["start"] < F.col("end")) & (k["end"] > F.col("start")))
+    rows = rows.select("text_key", "start", "end", inside.alias("seed"), "core", "word_before")
+    rows = rows.filter(F.col("seed") | ((F.col("end") - F.col("start") >= LEAST_LENGTH) & ~fails_check(F.col("core"))))
+    # Numbers of one kind have as many digits in each place; cards and dates say nothing about them.
+    number = ~F.col("seed") & ~F.col("core").rlike(r"\p{L}")
+    shape = F.when(number, F.regexp_replace("core", "[0-9]", "9")).otherwise(
+        F.regexp_replace("core", "[A-Za-z0-9]*[0-9][A-Za-z0-9]*", "#")
+    )
     return rows.select(
         "text_key",
         "start",
         "end",
-        inside.alias("seed"),
-        F.col("core").rlike(r"\p{L}").alias("has_letter"),
+        "seed",
         F.xxhash64("core").alias("instance"),
         F.concat(F.lit("before "), "word_before").alias("context"),
-        F.concat(F.lit("shape "), F.regexp_replace("core", "[A-Za-z0-9]*[0-9][A-Za-z0-9]*", "#")).alias("shape"),
-    ).filter(((F.col("end") - F.col("start") >= LEAST_LENGTH) & F.col("has_letter")) | F.col("seed")).drop("has_letter")
+        F.concat(F.lit("shape "), shape).alias("shape"),
+    )
 
 
 def trusted_tokens(tokens: DataFrame) -> DataFrame:

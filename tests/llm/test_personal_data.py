@@ -67,5 +67,24 @@ def test_identifiers_are_found_by_their_surroundings(spark):
     assert personal_data.redacted_documents(docs).columns == docs.columns
 
 
+def test_numbers_are_found_by_their_surroundings(spark):
+    # Invented numbers: identifiers stand where addresses do; dates, order numbers and failed card numbers identify nobody.
+    rng = random.Random(10)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    rows = []
+    for i in range(400):
+        card = digits(16)
+        while luhn(card):
+            card = digits(16)
+        token = [f"someone{i}@mail.example", f"{digits(3)}-{digits(2)}-{digits(4)}", digits(8), card][i % 4]
+        date, order = f"2024-{rng.randint(10, 12)}-{rng.randint(10, 28)}", digits(10)
+        rows.append((i, f"please {rng.choice(['write', 'reach', 'contact'])} {token} since {date} about order {order} again", card))
+    redacted = {r.doc_id: r.text for r in personal_data.redacted_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, text, card in rows:
+        found = ["<email>", "<other>", "<other>", card][i % 4]
+        words = text.split()
+        assert redacted[i] == " ".join([*words[:2], found, *words[3:]])
+
+
 def test_empty_table(spark):
     assert personal_data.findings_report(spark.createDataFrame([], SCHEMA)).count() == 0
