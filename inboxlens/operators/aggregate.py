@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from inboxlens.config import ReportConfig
 from inboxlens.functions.dims import blank_if_null
 from inboxlens.functions.timecols import month_start
-from inboxlens.operators.catalog import with_metric_names
-from inboxlens.operators.events import first_copies_in_range, in_range, with_blank_dimensions
+from inboxlens.operators.catalog import name_lookup, with_metric_names
+from inboxlens.operators.events import first_copies_in_range, first_copies_of_types, in_range, with_blank_dimensions
 from inboxlens.schemas import MONEY
 
 CELL_INPUT = ["metric_id", "profile_id", "occurred_at", "value"]
@@ -47,8 +47,8 @@ def report_events(
     """Events of the report period whose type is one of ``names`` (``None``: every type, also those that the catalog lacks).
 
     The first copy of each event decides it (over all times), then the period
-    filter applies, then the exact-name lookup; see :func:`first_copies_in_range`
-    for how that is planned without shuffling events outside the period. Null id
+    filter applies, then the exact-name lookup; see :func:`first_copies_of_types`
+    for how that is planned without shuffling other events' wide columns. Null id
     dimensions become ``''``; ``month`` is the calendar month in the bucket zone.
     ``deduplicated=True`` skips copy removal for an already clean event table.
     """
@@ -60,10 +60,14 @@ def report_events(
             months = config.months()
             first = first.where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
         first = first.select("event_id", *carried)
-        ranged = in_range(first, config.start, config.end)
+        named = in_range(first, config.start, config.end)
+        if names is not None:
+            named = with_metric_names(named, catalog, names)
+    elif names is None:
+        named = first_copies_in_range(events, config.start, config.end, ["event_id", *carried])
     else:
-        ranged = first_copies_in_range(events, config.start, config.end, ["event_id", *carried])
-    named = ranged if names is None else with_metric_names(ranged, catalog, names)
+        types = name_lookup(catalog, names)
+        named = first_copies_of_types(events, types, ["event_id", *carried], config.start, config.end)
     named = with_blank_dimensions(named)
     if "bounce_type" in dimensions:
         named = named.withColumn("bounce_type", blank_if_null("bounce_type"))

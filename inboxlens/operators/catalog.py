@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def catalog_ids(catalog: DataFrame) -> DataFrame:
     """One row per ``metric_id`` with its name, integration, created and updated."""
     fields = ["name", "integration", "created", "updated"]
@@ -25,6 +24,16 @@ def name_lookup(catalog: DataFrame, names: list[str] | None) -> DataFrame:
     return chosen.select("metric_id", "name").distinct()
 
 
+def type_flags(catalog: DataFrame, flags: dict[str, list[str]]) -> DataFrame:
+    """One row per ``metric_id`` that has any of the flags, with one boolean column per flag.
+
+    A flag is true when a catalog entry of that id is named exactly like one of
+    the flag's names. Events joined with it never repeat, whatever the catalog repeats.
+    """
+    named = catalog.where(F.col("name").isin(sorted({n for names in flags.values() for n in names})))
+    return named.groupBy("metric_id").agg(*[F.max(F.col("name").isin(names)).alias(f) for f, names in flags.items()])
+
+
 def with_metric_names(events: DataFrame, catalog: DataFrame, names: list[str] | None) -> DataFrame:
     """Events of the named types with their ``name``; unknown ids and other types drop out.
 

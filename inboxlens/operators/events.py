@@ -76,6 +76,40 @@ def first_copies_in_range(
     return first_copies(candidates.join(in_period, "event_id", "left_semi"), columns)
 
 
+def first_copies_of_types(
+    events: DataFrame,
+    types: DataFrame,
+    columns: list[str],
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """First copies of the events whose first copy has one of ``types``, joined with the columns of ``types``.
+
+    ``types`` is keyed by ``metric_id``; other event types, and ids without a
+    row in it, drop out. ``start`` and ``end`` limit the result to first copies
+    that occurred in ``[start, end)``.
+
+    As in :func:`first_copies_in_range`, a narrow pass decides each event. It
+    carries three fixed-width columns: the id, the arrival, and the time, which
+    is null for copies of other types. Only copies of the wanted types then
+    cross the network with their wide columns.
+    """
+    wanted = types.select(F.col("metric_id").alias("_wanted")).distinct()
+    narrow = events.select("event_id", "ingested_at", "occurred_at", "metric_id")
+    marked = narrow.join(wanted, F.col("metric_id") == F.col("_wanted"), "left")
+    time_if_wanted = F.when(F.col("_wanted").isNotNull(), F.col("occurred_at"))
+    first_at = marked.groupBy("event_id").agg(F.min_by(time_if_wanted, "ingested_at").alias("_first_at"))
+    found = first_at.where(F.col("_first_at").isNotNull())
+    carried = [c for c in columns if c not in ("event_id", "ingested_at")]
+    candidates = events.select("event_id", "ingested_at", *carried)
+    if start is not None:
+        found = in_range(found, start, end, "_first_at")
+        candidates = in_range(candidates, start, end)
+    candidates = candidates.join(wanted, F.col("metric_id") == F.col("_wanted"), "left_semi")
+    first = first_copies(candidates.join(found.select("event_id"), "event_id", "left_semi"), columns)
+    return first.join(types, "metric_id")
+
+
 def in_range(df: DataFrame, start: datetime, end: datetime, column: str = "occurred_at") -> DataFrame:
     """Rows with ``start <= column < end`` (half open: an event exactly at ``end`` is left out)."""
     c = F.col(column)

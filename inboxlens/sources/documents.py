@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from inboxlens.schemas import AGGREGATE_REPLY, AGGREGATE_REQUEST, TIMELINE_BODY
 
@@ -38,22 +38,43 @@ def parse_timelines(timelines: DataFrame) -> DataFrame:
     return timelines.withColumn("doc", F.from_json("body", TIMELINE_BODY))
 
 
-def _documents(spark: SparkSession, path: str, schema: StructType, indented: bool) -> DataFrame:
-    """Whole documents; one that can't be read stops the job, so none goes missing unseen."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", indented).json(path)
+def read_documents(spark: SparkSession, path: str, schema: StructType, indented: bool = False) -> DataFrame:
+    """One row per JSON document under ``path``: its ``file``, ``text``, parsed ``doc`` and ``reason``.
+
+    ``reason`` is null for a usable document. It is ``error reply`` for one with
+    an ``errors`` field, and ``unreadable`` for text that is cut off, is no JSON
+    object, has a value of another type than ``schema`` declares, or lacks ``data``.
+
+    Files are JSON Lines, one document per line, so the documents of a large
+    file are read in parallel. With ``indented`` every file is one document, on
+    one line or over several.
+    """
+    whole = StructType([*schema.fields, StructField("errors", ArrayType(StringType())), StructField("_bad", StringType())])
+    files = spark.read.text(path, wholetext=indented).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
+    options = {"columnNameOfCorruptRecord": "_bad", "timeZone": "UTC", "allowSingleQuotes": "false"}
+    parsed = files.where(F.trim("text") != "").withColumn("doc", F.from_json("text", whole, options))
+    reason = F.when(F.col("doc.errors").isNotNull(), "error reply").when(
+        F.col("doc._bad").isNotNull() | F.col("doc.data").isNull(), "unreadable"
+    )
+    return parsed.withColumn("reason", reason)
+
+
+def _usable(documents: DataFrame) -> DataFrame:
+    """The parsed documents; one that isn't usable stops the job, so none goes missing unseen."""
+    told = F.concat(F.col("reason"), F.lit(" in "), F.col("file"))
+    checked = F.when(F.col("reason").isNull(), F.col("doc")).otherwise(F.raise_error(told))
+    return documents.select(checked.alias("doc"))
 
 
 def read_pages(spark: SparkSession, path: str, schema: StructType, indented: bool = False) -> DataFrame:
     """Concatenate the ``data`` items of every page document under ``path`` (no deduplication).
 
-    Pages are JSON Lines files, one page envelope per line; each page is a
-    separate row, so the pages of a large export are read in parallel. With
-    ``indented`` every file is one document over several lines.
+    A page that is an error reply or unreadable stops the job; see
+    :func:`read_documents` for the files, and for setting such pages aside.
     """
-    pages = _documents(spark, path, schema, indented)
-    return pages.select(F.explode("data").alias("item")).select("item.*")
+    return _usable(read_documents(spark, path, schema, indented)).select(F.explode("doc.data").alias("item")).select("item.*")
 
 
 def read_resources(spark: SparkSession, path: str, schema: StructType, indented: bool = False) -> DataFrame:
-    """Single-object documents: one row per document with the fields of ``data``."""
-    return _documents(spark, path, schema, indented).select("data.*")
+    """Single-object documents: one row per document with the fields of ``data``; strict like :func:`read_pages`."""
+    return _usable(read_documents(spark, path, schema, indented)).select("doc.data.*")

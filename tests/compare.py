@@ -31,6 +31,8 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, (int, float)):
         return ("num", float(v))
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     return ("v", v)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 import pytest
 
 from inboxlens.operators import documents as D
-from inboxlens.schemas import AGGREGATE_RESPONSES, TIMELINES
+from inboxlens.schemas import AGGREGATE_RESPONSES, CATALOG_PAGE, SEGMENT_DETAIL, TIMELINES
+from inboxlens.sources.documents import read_documents, read_pages, read_resources
 
 T = datetime(2024, 5, 1, tzinfo=timezone.utc)
 DATES = '["2024-01-01T00:00:00+00:00", "2024-02-01T00:00:00+00:00"]'
@@ -73,3 +75,29 @@ def test_percent_text_rounds_the_exact_binary_value(spark):
     timelines = spark.createDataFrame([(i, "x", T, b) for i, b in bodies], TIMELINES)
     got = {r["timeline_id"]: (r["rate"], r["rate_text"]) for r in D.timeline_conversion_rate(timelines).collect()}
     assert got == {1: (12.5, "12.50%"), 2: (0.125, "0.12%"), 3: (0.0, "0.00%"), 4: (None, None)}
+
+
+GOOD_PAGE = '{"data": [{"id": "a", "attributes": {"name": "Opened Email"}}], "links": {}}'
+# Made-up bad pages: an error reply, a cut-off page, a list, and an id of another type.
+BAD_PAGES = ['{"errors": [{"status": 429}]}', GOOD_PAGE[:40], "[1]", '{"data": 5}']
+
+
+@pytest.mark.parametrize("bad", BAD_PAGES)
+def test_unusable_pages_stop_the_job_or_are_told(spark, tmp_path, bad):
+    (tmp_path / "pages.json").write_text(f"{GOOD_PAGE}\n{bad}\n")
+    with pytest.raises(Exception, match="error reply|unreadable"):
+        read_pages(spark, str(tmp_path), CATALOG_PAGE).collect()
+    told = read_documents(spark, str(tmp_path), CATALOG_PAGE).select("reason").collect()
+    assert sorted(str(r[0]) for r in told) == sorted(["None", "error reply" if "errors" in bad else "unreadable"])
+
+
+def test_indented_page_reads_like_a_flat_one(spark, tmp_path):
+    (tmp_path / "page.json").write_text(json.dumps(json.loads(GOOD_PAGE), indent=2))
+    items = read_pages(spark, str(tmp_path), CATALOG_PAGE, indented=True).collect()
+    assert [(r["id"], r["attributes"]["name"]) for r in items] == [("a", "Opened Email")]
+
+
+def test_resource_with_an_error_reply_stops_the_job(spark, tmp_path):
+    (tmp_path / "segment.json").write_text(BAD_PAGES[0])
+    with pytest.raises(Exception, match="error reply"):
+        read_resources(spark, str(tmp_path), SEGMENT_DETAIL).collect()
