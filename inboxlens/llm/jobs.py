@@ -15,6 +15,7 @@ from inboxlens.llm import (
     quality_rules,
     shards,
     similarity_join,
+    token_alignment,
     token_files,
     web_archive,
 )
@@ -85,3 +86,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.findings_report(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of a byte-level and a SentencePiece tokenizer that cover the same text, in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.aligned_tokens(table(spark, folder, "documents"), *files)
