@@ -17,6 +17,7 @@ from inboxlens.llm import (
     similarity_join,
     token_alignment,
     token_files,
+    url_filter,
     web_archive,
 )
 from inboxlens.sources.tables import table_path
@@ -92,3 +93,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of a byte-level and a SentencePiece tokenizer that cover the same text, in every document."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return token_alignment.aligned_tokens(table(spark, folder, "documents"), *files)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on the address of every page, by given rules and rules mined from their verdicts."""
+    return url_filter.judged_urls(table(spark, folder, "pages"))
