@@ -111,9 +111,9 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``PIECE_BYTES``, so that memory doesn't grow with the length of texts."""
-    count = max(1, min(batch.num_rows, -(-batch.nbytes // PIECE_BYTES)))
+def pieces(batch: pa.RecordBatch, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes, so that memory doesn't grow with the length of texts."""
+    count = max(1, min(batch.num_rows, -(-batch.nbytes // size)))
     step = max(1, -(-batch.num_rows // count))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)

@@ -22,31 +22,38 @@ is bounded by the slice, or by a single text that is longer.
 from __future__ import annotations
 
 import hashlib
-from array import array
-from bisect import bisect_left
-from collections import Counter
+import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.llm.columnar import pieces, ranges
-from inboxlens.llm.piece_tokens import SPACE, piece_table
+from inboxlens.llm.columnar import pieces, ranges, string_array, text_buffers
+from inboxlens.llm.piece_tokens import SPACE
 from inboxlens.llm.storage import stored
 from inboxlens.llm.text_parts import PartTokens
 
 # A link is the number id * SIDE + id of both tokens.
 SIDE = 1 << 32
-# Aligned parts, and characters of their written groups, that a worker remembers before it starts anew.
-MAX_PARTS = 150_000
+# Bytes of texts that make up a slice; the work on one takes about a hundred times as much memory.
+SLICE_BYTES = 4 << 20
+# Characters of written groups that a worker remembers before it starts anew.
 MAX_WRITTEN = 32 << 20
+# Parts that are tokenized as one text, and the part in front of them.
+TOGETHER = 40
+FIRST_PART = " a"
+# Links of a group above which its ids are counted before they are paired.
+LONG_GROUP = 4096
+WHITE = [9, 10, 11, 12, 13, 32]
+WHITE_SIGNS = bytes(WHITE).decode()
 
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 SLICES = (
@@ -59,28 +66,44 @@ RESULT = (
 )
 
 
-def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
+def shared_groups(ends_a: np.ndarray, ends_b: np.ndarray, *intervals: np.ndarray) -> tuple[np.ndarray, ...]:
     """Groups ``(a0, a1, b0, b1)`` of tokens ``a0:a1`` and ``b0:b1`` between neighbouring shared ends.
 
-    Both lists rise and have the same last value. Only the ends ``left:right`` of
-    an interval are still unknown. Each is looked up once at most, so long
-    intervals without a shared end cost no repeated search.
+    ``intervals`` has the same four bounds of intervals to divide; both sides of
+    each end at the same offset. All intervals are treated at once. Of each, only
+    the ends ``left:right`` are still unknown, and each is looked up once at
+    most, so long intervals without a shared end cost no repeated search.
     """
-    out, todo = [], [(0, len(ends_a), 0, len(ends_b), 0, len(ends_a) - 1)]
-    while todo:
-        a0, a1, b0, b1, left, right = todo.pop()
+    a0, a1, b0, b1 = intervals
+    left, right, leaves = a0, a1 - 1, []
+    while len(a0):
         middle = (left + right) // 2
-        for away, at in ((d, m) for d in range(right - middle + 1) for m in (middle - d, middle + d)):
-            if not left <= at < right:
-                continue
-            found = bisect_left(ends_b, ends_a[at], b0, b1 - 1)
-            if found < b1 - 1 and ends_b[found] == ends_a[at]:
-                todo.append((at + 1, a1, found + 1, b1, max(at + 1, middle + away), right))
-                todo.append((a0, at + 1, b0, found + 1, left, middle - away))
-                break
-        else:
-            out.append((a0, a1, b0, b1))
-    return out
+        cut, partner, away = np.full(len(a0), -1), np.zeros(len(a0), int), np.zeros(len(a0), int)
+        looking, distance = np.arange(len(a0)), 0
+        while len(looking):
+            for side in (-distance, distance):
+                at = middle[looking] + side
+                inside = (left[looking] <= at) & (at < right[looking]) & (cut[looking] < 0)
+                which, at = looking[inside], at[inside]
+                found = np.searchsorted(ends_b, ends_a[at])
+                shared = ends_b[found] == ends_a[at]
+                which = which[shared]
+                cut[which], partner[which], away[which] = at[shared], found[shared], distance
+            distance += 1
+            looking = looking[(cut[looking] < 0) & (distance <= right[looking] - middle[looking])]
+        leaf = cut < 0
+        leaves.append(np.stack([x[leaf] for x in (a0, a1, b0, b1)]))
+        a0, a1, b0, b1, left, right, middle, cut, partner, away = (
+            x[~leaf] for x in (a0, a1, b0, b1, left, right, middle, cut, partner, away)
+        )
+        a0, a1 = np.concatenate([a0, cut + 1]), np.concatenate([cut + 1, a1])
+        b0, b1 = np.concatenate([b0, partner + 1]), np.concatenate([partner + 1, b1])
+        left, right = (
+            np.concatenate([left, np.maximum(cut + 1, middle + away)]),
+            np.concatenate([middle - away, right]),
+        )
+    groups = np.concatenate(leaves, 1) if leaves else np.zeros((4, 0), int)
+    return tuple(groups[:, np.argsort(groups[0], kind="stable")])
 
 
 def byte_values() -> dict[int, int]:
@@ -94,81 +117,167 @@ class Aligner:
     """Aligned parts of texts, numbered in the order in which they were met."""
 
     def __init__(self, byte_file: str, piece_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.first = tokenizers.Tokenizer.from_file(byte_file)
         self.first.encode_special_tokens = True
         signs = byte_values()
-        written = ((i, t) for t, i in self.first.get_vocab(with_added_tokens=False).items())
-        self.bytes_a = {i: t.translate(signs).encode("latin-1") for i, t in written}
-        self.second = piece_table(piece_file)
-        self.bytes_b = [p.replace(SPACE, " ").encode() for p in self.second.piece]
-        for value, i in enumerate(self.second.byte):
-            self.bytes_b[i] = bytes([value])
-        # The byte-level split always ends before white space that follows another sign.
-        self.joined = np.ones((256, 256), bool)
-        self.joined[33:127, [9, 10, 11, 12, 13, 32]] = False
-        self.joined |= self.second.parts.joined
-        self.forget()
-
-    def forget(self) -> None:
-        self.parts = PartTokens(self.joined, self._add)
-        self.numbers = array("q")  # four for each part, in the order of NUMBERS, and whether it is spelled right
-        self.written: list[str] = []
-        self.size = 0
-        self.links, self.times, self.link_ends = array("q"), array("q"), array("q", [0])
+        written = sorted((i, t) for t, i in self.first.get_vocab(with_added_tokens=False).items())
+        self.bytes_a = _byte_table({i: t.translate(signs).encode("latin-1") for i, t in written})
+        self.second = model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        pieces_b = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.bytes_b = _byte_table(
+            {i: bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces_b)}
+        )
+        # The byte-level split always ends before white space that follows another sign. Signs beyond
+        # ASCII are known by their last byte, which white space such as U+3000 may share.
+        joined = np.ones((256, 256), bool)
+        white_ends = {chr(k).encode()[-1] for k in range(128, 0x3001) if chr(k).isspace()}
+        joined[np.ix_([*range(33, 127), *({*range(128, 192)} - white_ends)], WHITE)] = False
+        for piece in pieces_b:
+            for a, b in zip(piece, piece[1:]):
+                if b in SPACE + WHITE_SIGNS and a not in SPACE + WHITE_SIGNS:
+                    joined[a.encode()[-1], WHITE] = True
+        self.joined = joined
+        # Every id followed by each of the signs that can come after it.
+        many = max(len(ends) for _, ends in (self.bytes_a, self.bytes_b))
+        self.written_ids = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(many)], pa.large_string())
+        self.many = many
+        self.parts = PartTokens(joined, self._add)
+        self.numbers = np.zeros((0, 5), np.int64)  # in the order of NUMBERS, and whether the part is spelled wrong
+        self.written, self.written_ends = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self.links, self.times, self.link_ends = (np.zeros(k, np.int64) for k in (0, 0, 1))
+
+    def _tokenized(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both sides for each of ``texts``, with the number of its text in the upper half."""
+        found = ([], [])
+        for start in range(0, len(texts), 256):
+            some = texts[start : start + 256]
+            a = [e.ids for e in self.first.encode_batch_fast(some, add_special_tokens=False)]
+            b = self.second.encode([t[1:] for t in some], num_threads=1)  # adds the space itself
+            for side, ids in zip(found, (a, b)):
+                owner = np.repeat(np.arange(start, start + len(some)), [len(i) for i in ids])
+                side.append(owner << 32 | np.fromiter(chain.from_iterable(ids), np.int64, len(owner)))
+        return tuple(np.concatenate(side) for side in found)
 
     def _add(self, texts: list[str]) -> list[list[int]]:
-        """Align new parts; the number of each is all that ``parts`` keeps of it."""
-        firsts = self.first.encode_batch_fast(texts, add_special_tokens=False)
-        made = []
-        for text, first in zip(texts, firsts):
-            made.append([len(self.written)])
-            a, b = first.ids, self.second.encode(text)
-            bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            right = b"".join(bytes_a) == b"".join(bytes_b) == text.encode()
-            groups, links = [], Counter()
-            if right:
-                groups = shared_groups(list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b))))
-                for a0, a1, b0, b1 in groups:
-                    if a1 - a0 == b1 - b0 == 1:
-                        links[a[a0] * SIDE + b[b0]] += 1
-                        continue
-                    own = Counter(b[b0:b1]).items()
-                    for x, m in Counter(a[a0:a1]).items():
-                        for y, n in own:
-                            links[x * SIDE + y] += m * n
-            side = lambda ids: ",".join(map(str, ids))
-            self.written.append("".join(f"{side(a[a0:a1])}|{side(b[b0:b1])};" for a0, a1, b0, b1 in groups))
-            self.size += len(self.written[-1])
-            self.numbers.extend((len(a), len(b), len(groups), sum(links.values()), right))
-            self.links.extend(links)
-            self.times.extend(links.values())
-            self.link_ends.append(len(self.links))
-        return made
+        """Align new parts; the number of each is all that ``parts`` keeps of it.
+
+        Parts that may be followed by any other are tokenized many at a time,
+        after a first part that is the same for all.
+        """
+        if not texts:
+            return []
+        data, ends = text_buffers(pa.array(texts, pa.large_string()))
+        alone = self.joined[data[ends[1:] - 1], 32] | np.array([SPACE in t for t in texts])
+        together = np.flatnonzero(~alone)
+        runs = [together[k : k + TOGETHER] for k in range(0, len(together), TOGETHER)]
+        runs += np.flatnonzero(alone)[:, None].tolist()
+        order = np.concatenate(runs).astype(np.int64)
+        chunks = [FIRST_PART + "".join([texts[k] for k in run]) for run in runs]
+        found = self._tokenized(chunks)
+
+        # All chunks lie side by side; a chunk whose tokens don't spell it is left out with its part.
+        spelled, chunk_ends = text_buffers(pa.array(chunks, pa.large_string()))
+        right = np.ones(len(chunks), bool)
+        for side, (table, table_ends) in zip(found, (self.bytes_a, self.bytes_b)):
+            ids, owner = side & 0xFFFFFFFF, side >> 32
+            own = np.diff(table_ends)[ids]
+            fits = np.bincount(owner, own, len(chunks)) == np.diff(chunk_ends)
+            tokens = fits[owner]
+            where = ranges(chunk_ends[:-1][fits], np.diff(chunk_ends)[fits])
+            same = spelled[where] == table[ranges(table_ends[ids[tokens]], own[tokens])]
+            fits[np.searchsorted(chunk_ends, where[~same], side="right") - 1] = False
+            right &= fits
+        sides = [side[right[side >> 32]] for side in found]
+        (ids_a, ends_a), (ids_b, ends_b) = (
+            (side & 0xFFFFFFFF, np.cumsum(np.diff(ends)[side & 0xFFFFFFFF]))
+            for side, ends in zip(sides, (self.bytes_a[1], self.bytes_b[1]))
+        )
+        # Where each part lies among the tokens of the chunks that are left.
+        in_run = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+        good = right[in_run]
+        sizes = np.diff(ends)[order] * good
+        fillers = np.cumsum(right)[in_run] * len(FIRST_PART)
+        part_ends = np.cumsum(sizes) + fillers
+        bounds = [np.searchsorted(e, p[good], side="right") for e in (ends_a, ends_b) for p in (part_ends - sizes, part_ends)]
+        groups = shared_groups(ends_a, ends_b, *bounds)
+        owner = order[good][np.searchsorted(bounds[0], groups[0], side="right") - 1]
+        self._keep(len(texts), owner, groups, ids_a, ids_b, np.bincount(order[~good], minlength=len(texts)))
+        first = len(self.numbers) - len(texts)
+        return [[first + k] for k in range(len(texts))]
+
+    def _keep(self, count: int, owner: np.ndarray, groups: tuple, ids_a: np.ndarray, ids_b: np.ndarray, wrong: np.ndarray) -> None:
+        """Append ``count`` parts, given the groups of each."""
+        by_part = np.argsort(owner, kind="stable")
+        owner, (a0, a1, b0, b1) = owner[by_part], (g[by_part] for g in groups)
+        of_a, of_b = a1 - a0, b1 - b0
+        total = lambda values: np.bincount(owner, values, count).astype(np.int64)
+        numbers = np.stack([total(of_a), total(of_b), total(np.ones(len(owner))), total(of_a * of_b), wrong], 1)
+
+        # The tokens in written order: those of side a and then those of side b, group by group.
+        starts, lengths = (np.stack(pair, 1).ravel() for pair in ((a0, b0 + len(ids_a)), (of_a, of_b)))
+        ids = np.concatenate([ids_a, ids_b])[ranges(starts, lengths)]
+        sign = np.zeros(len(ids), np.int64)
+        last = np.cumsum(lengths) - 1
+        sign[last[::2]], sign[last[1::2]] = 1, 2
+        text, text_ends = text_buffers(self.written_ids.take(pa.array(sign * self.many + ids)))
+        group_ends = np.concatenate([[0], text_ends[last[1::2] + 1]])
+        written_ends = group_ends[np.searchsorted(owner, np.arange(count), side="right")]
+
+        # Long groups repeat their ids, so those are counted first.
+        product = of_a * of_b
+        small = product <= LONG_GROUP
+        pair = np.repeat(np.flatnonzero(small), product[small])
+        at = ranges(np.zeros(int(small.sum()), np.int64), product[small])
+        links = [ids_a[a0[pair] + at // of_b[pair]] * SIDE + ids_b[b0[pair] + at % of_b[pair]]]
+        times, holder = [np.ones(len(pair), np.int64)], [owner[pair]]
+        for k in np.flatnonzero(~small):
+            (a, m), (b, n) = (np.unique(i, return_counts=True) for i in (ids_a[a0[k] : a1[k]], ids_b[b0[k] : b1[k]]))
+            links.append((a[:, None] * SIDE + b).ravel())
+            times.append((m[:, None] * n).ravel())
+            holder.append(np.full(len(links[-1]), owner[k]))
+        links, times, holder = map(np.concatenate, (links, times, holder))
+        by_part = np.argsort(holder, kind="stable")
+        link_ends = np.searchsorted(holder[by_part], np.arange(count), side="right")
+
+        self.numbers = np.concatenate([self.numbers, numbers])
+        self.written_ends = np.concatenate([self.written_ends, written_ends + self.written_ends[-1]])
+        self.written = np.concatenate([self.written, text])
+        self.link_ends = np.concatenate([self.link_ends, link_ends + self.link_ends[-1]])
+        self.links = np.concatenate([self.links, links[by_part]])
+        self.times = np.concatenate([self.times, times[by_part]])
+
+    def _forget(self) -> None:
+        """Drop parts that ``parts`` doesn't remember; those came last."""
+        if len(self.written) > MAX_WRITTEN:
+            self.parts.known.clear()
+        known = len(self.parts.known)
+        self.numbers = self.numbers[:known]
+        self.written_ends, self.link_ends = self.written_ends[: known + 1], self.link_ends[: known + 1]
+        self.written = self.written[: self.written_ends[-1]]
+        self.links, self.times = self.links[: self.link_ends[-1]], self.times[: self.link_ends[-1]]
 
     def align(self, doc_ids: pa.Array, texts: pa.Array, number: int) -> Iterator[pa.RecordBatch]:
         """Rows of slice ``number``: one for each document, then one for each different link."""
-        if len(self.written) > MAX_PARTS or self.size > MAX_WRITTEN:
-            self.forget()
+        self._forget()
         texts = pc.fill_null(texts, "")
         spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
         order, bounds = self.parts.encode(spaced)
-        numbers = np.array(self.numbers, np.int64).reshape(-1, 5)[order]
+        numbers = self.numbers[order]
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        wrong = np.bincount(owner, numbers[:, 4] == 0, len(texts)) > 0
+        wrong = np.bincount(owner, numbers[:, 4], len(texts)) > 0
         totals = [pa.array(np.where(wrong, 0, _sums(column, bounds))) for column in numbers[:, :4].T]
-        table = pa.array(self.written, pa.large_string())
-        empty = wrong | (np.diff(bounds) == 0)
-        digests = _digests(table.take(pa.array(order)), bounds, empty)
+        written = string_array(self.written, self.written_ends).take(pa.array(order))
+        digests = _digests(written, bounds, wrong | (np.diff(bounds) == 0))
 
         kept = ~wrong[owner]
         order, owner = order[kept], owner[kept]
-        ends = np.array(self.link_ends, np.int64)
-        many = np.diff(ends)[order]
-        at = ranges(ends[:-1][order], many)
-        links, place = np.unique(np.array(self.links, np.int64)[at], return_inverse=True)
+        many = np.diff(self.link_ends)[order]
+        at = ranges(self.link_ends[:-1][order], many)
+        links, place = np.unique(self.links[at], return_inverse=True)
         # One entry for each document and different link of it, with the number of times.
         entries, which = np.unique(np.repeat(owner, many) * len(links) + place, return_inverse=True)
-        times = np.bincount(which, np.array(self.times, np.int64)[at], len(entries)).astype(np.int64)
+        times = np.bincount(which, self.times[at], len(entries)).astype(np.int64)
         of, place = np.divmod(entries, max(len(links), 1))
         lists = np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32)
         as_lists = lambda values: pa.ListArray.from_arrays(pa.array(lists), pa.array(values.astype(np.int32)))
@@ -178,6 +287,12 @@ class Aligner:
         yield _rows(number, len(links), [pa.array(np.arange(len(links), dtype=np.int32)), pa.array(links), counts], 8)
 
 
+def _byte_table(values: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ids 0, 1, 2 ... one after another, and their offsets."""
+    parts = [values.get(i, b"") for i in range(max(values) + 1)]
+    return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
@@ -213,7 +328,7 @@ def sliced_links(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for piece in (p for b in batches for p in pieces(b)):
+        for piece in (p for b in batches for p in pieces(b, SLICE_BYTES)):
             if piece.num_rows:
                 yield from aligner(byte_file, piece_file).align(piece.column(0), piece.column(1), number)
                 number += 1

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import sentencepiece
 import tokenizers
 
@@ -98,9 +99,9 @@ def test_groups_lie_between_all_shared_ends():
     draw = random.Random(3)
     for _ in range(500):
         size = draw.randint(1, 40)
-        a, b = (sorted({size, *draw.sample(range(1, size + 1), draw.randint(0, size))}) for _ in range(2))
-        shared = sorted(set(a) & set(b))
-        groups = shared_groups(a, b)
-        assert [a[g[1] - 1] for g in groups] == [b[g[3] - 1] for g in groups] == shared
-        assert [g[0] for g in groups] == [0, *[g[1] for g in groups[:-1]]]
-        assert [g[2] for g in groups] == [0, *[g[3] for g in groups[:-1]]]
+        a, b = (np.array(sorted({size, *draw.sample(range(1, size + 1), draw.randint(0, size))})) for _ in range(2))
+        shared = np.intersect1d(a, b)
+        whole = [np.array([k]) for k in (0, len(a), 0, len(b))]
+        a0, a1, b0, b1 = shared_groups(a, b, *whole)
+        assert a[a1 - 1].tolist() == b[b1 - 1].tolist() == shared.tolist()
+        assert a0.tolist() == [0, *a1[:-1]] and b0.tolist() == [0, *b1[:-1]]
