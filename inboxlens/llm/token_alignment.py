@@ -25,7 +25,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm.columnar import pieces, ranges, string_array, text_buffers
 from inboxlens.llm.piece_tokens import SPACE
-from inboxlens.llm.storage import stored
+from inboxlens.llm.storage import small_batches, stored
 from inboxlens.llm.text_parts import PartTokens
 
 # A link is the number id * SIDE + id of both tokens.
@@ -47,6 +47,8 @@ SIDE = 1 << 32
 SLICE_BYTES = 4 << 20
 # Characters of written groups that a worker remembers before it starts anew.
 MAX_WRITTEN = 32 << 20
+# New parts that are aligned at once.
+NEW_PARTS = 20_000
 # Parts that are tokenized as one text, and the part in front of them.
 TOGETHER = 40
 FIRST_PART = " a"
@@ -160,13 +162,22 @@ class Aligner:
         return tuple(np.concatenate(side) for side in found)
 
     def _add(self, texts: list[str]) -> list[list[int]]:
-        """Align new parts; the number of each is all that ``parts`` keeps of it.
+        """Align new parts; the number of each is all that ``parts`` keeps of it."""
+        first = len(self.numbers)
+        found = [self._aligned(texts[k : k + NEW_PARTS]) for k in range(0, len(texts), NEW_PARTS)]
+        for name, *made in zip(("numbers", "written", "written_ends", "links", "times", "link_ends"), *found):
+            own = getattr(self, name)
+            if name.endswith("_ends"):
+                made = [m + before for m, before in zip(made, accumulate((m[-1] for m in made), initial=own[-1]))]
+            setattr(self, name, np.concatenate([own, *made]))
+        return [[first + k] for k in range(len(texts))]
+
+    def _aligned(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """What is kept of each of ``texts``.
 
         Parts that may be followed by any other are tokenized many at a time,
         after a first part that is the same for all.
         """
-        if not texts:
-            return []
         data, ends = text_buffers(pa.array(texts, pa.large_string()))
         alone = self.joined[data[ends[1:] - 1], 32] | np.array([SPACE in t for t in texts])
         together = np.flatnonzero(~alone)
@@ -202,12 +213,12 @@ class Aligner:
         bounds = [np.searchsorted(e, p[good], side="right") for e in (ends_a, ends_b) for p in (part_ends - sizes, part_ends)]
         groups = shared_groups(ends_a, ends_b, *bounds)
         owner = order[good][np.searchsorted(bounds[0], groups[0], side="right") - 1]
-        self._keep(len(texts), owner, groups, ids_a, ids_b, np.bincount(order[~good], minlength=len(texts)))
-        first = len(self.numbers) - len(texts)
-        return [[first + k] for k in range(len(texts))]
+        return self._by_part(len(texts), owner, groups, ids_a, ids_b, np.bincount(order[~good], minlength=len(texts)))
 
-    def _keep(self, count: int, owner: np.ndarray, groups: tuple, ids_a: np.ndarray, ids_b: np.ndarray, wrong: np.ndarray) -> None:
-        """Append ``count`` parts, given the groups of each."""
+    def _by_part(
+        self, count: int, owner: np.ndarray, groups: tuple, ids_a: np.ndarray, ids_b: np.ndarray, wrong: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Numbers, written groups and links of ``count`` parts, given the part and the tokens of each group."""
         by_part = np.argsort(owner, kind="stable")
         owner, (a0, a1, b0, b1) = owner[by_part], (g[by_part] for g in groups)
         of_a, of_b = a1 - a0, b1 - b0
@@ -240,12 +251,7 @@ class Aligner:
         by_part = np.argsort(holder, kind="stable")
         link_ends = np.searchsorted(holder[by_part], np.arange(count), side="right")
 
-        self.numbers = np.concatenate([self.numbers, numbers])
-        self.written_ends = np.concatenate([self.written_ends, written_ends + self.written_ends[-1]])
-        self.written = np.concatenate([self.written, text])
-        self.link_ends = np.concatenate([self.link_ends, link_ends + self.link_ends[-1]])
-        self.links = np.concatenate([self.links, links[by_part]])
-        self.times = np.concatenate([self.times, times[by_part]])
+        return numbers, text, written_ends, links[by_part], times[by_part], link_ends
 
     def _forget(self) -> None:
         """Drop parts that ``parts`` doesn't remember; those came last."""
@@ -323,13 +329,24 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
+def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at least ``size`` bytes, but for the last."""
+    held = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(b.nbytes for b in held) >= size):
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+
+
 def sliced_links(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Aligned documents and the different links of each slice of them, with the columns ``SLICES``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for piece in (p for b in batches for p in pieces(b, SLICE_BYTES)):
-            if piece.num_rows:
+        for batch in joined_batches(batches, SLICE_BYTES):
+            for piece in pieces(batch, SLICE_BYTES):
                 yield from aligner(byte_file, piece_file).align(piece.column(0), piece.column(1), number)
                 number += 1
 
@@ -359,7 +376,8 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     ``n_best`` is the number of links whose count no other link of the same
     token of side a exceeds.
     """
-    slices = stored(sliced_links(docs, byte_file, piece_file), "aligned-slices")
+    with small_batches(docs.sparkSession):
+        slices = stored(sliced_links(docs, byte_file, piece_file), "aligned-slices")
     links = slices.where("link is not null").select(F.col("slice").alias("held_by"), "place", "link", "docs")
     counts = links.groupBy("link").agg(F.sum("docs").alias("count"))
     # A token has at most as many partners as the other vocabulary has entries.
