@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.dims import ID_DIMENSIONS, blank_if_null
@@ -110,6 +110,28 @@ def first_copies_of_types(
     return first.join(types, "metric_id")
 
 
+def first_copies_where(events: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
+    """First copies for which ``wanted`` is true; like :func:`first_copies_of_types` for any condition on a row."""
+    holds = F.coalesce(wanted, F.lit(False))
+    first = events.groupBy("event_id").agg(F.min_by(holds, "ingested_at").alias("_wanted"))
+    found = first.where("_wanted").select("event_id")
+    carried = [c for c in columns if c not in ("event_id", "ingested_at")]
+    candidates = events.where(wanted).select("event_id", "ingested_at", *carried)
+    return first_copies(candidates.join(found, "event_id", "left_semi"), columns)
+
+
+def newest_first_copies(events: DataFrame, n: int, columns: list[str]) -> DataFrame:
+    """The ``n`` first copies that occurred last; of equal times those with the greater ``event_id``.
+
+    They are found from ids and times alone; their ``n`` ids then select the rows to read in full.
+    """
+    first_at = events.groupBy("event_id").agg(F.min_by("occurred_at", "ingested_at").alias("_first_at"))
+    newest = first_at.orderBy(F.desc("_first_at"), F.desc("event_id")).limit(n).select("event_id")
+    carried = [c for c in columns if c not in ("event_id", "ingested_at")]
+    rows = events.select("event_id", "ingested_at", *carried).join(F.broadcast(newest), "event_id", "left_semi")
+    return first_copies(rows, columns)
+
+
 def in_range(df: DataFrame, start: datetime, end: datetime, column: str = "occurred_at") -> DataFrame:
     """Rows with ``start <= column < end`` (half open: an event exactly at ``end`` is left out)."""
     c = F.col(column)
@@ -122,11 +144,6 @@ def with_blank_dimensions(df: DataFrame, columns: list[str] = ID_DIMENSIONS) ->
     return df.withColumns({c: blank_if_null(c) for c in present})
 
 
-def for_message(df: DataFrame, message_id: str) -> DataFrame:
-    """Events of one campaign message; exact text match, null never matches."""
-    return df.where(F.col("message_id") == F.lit(message_id))
-
-
 def attributed(df: DataFrame) -> DataFrame:
     """Events credited to a message (``attributed_message_id`` neither null nor ``''``)."""
     return df.where(blank_if_null("attributed_message_id") != F.lit(""))

@@ -1,6 +1,6 @@
-"""What people did after an email: credited conversions and visits of the site.
+"""What people did after an email: credited conversions, visits of the site, and the effect of many emails.
 
-Both need each person's events in order of time. A seed inbox can hold a large
+All need each person's events in order of time. A seed inbox can hold a large
 share of all events, so a person is never put in order in one task: events are
 ordered within one person's *hour*, and only one small summary row for each of
 those hours is then put in order for the whole person.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.config import MetricNames
 from inboxlens.functions.dims import blank_if_null
+from inboxlens.functions.rates import rate
 from inboxlens.operators.aggregate import money
 from inboxlens.operators.catalog import type_flags
 from inboxlens.operators.events import first_copies_of_types
@@ -132,3 +133,52 @@ def site_sessions(
         F.coalesce(F.min("email").getField("attributed_message_id"), F.lit("")).alias("message_id"),
     )
     return visits.drop("visit")
+
+
+def email_frequency_effect(events: DataFrame, catalog: DataFrame, names: MetricNames = MetricNames()) -> DataFrame:
+    """Open and opt-out rates of deliveries by how many emails the person got in the week up to each.
+
+    The emails of the last 168 hours are those of the full hours between, which
+    come from one number for each hour, those of the delivery's own hour up to it,
+    and those of the hour a week earlier that came later in that hour.
+    """
+    flags = type_flags(
+        catalog, {"is_delivery": [names.received], "is_open": [names.opened], "is_out": [names.unsubscribed]}
+    )
+    columns = ["event_id", "metric_id", "profile_id", "occurred_at", "message_id"]
+    found = first_copies_of_types(events, flags, columns).where("profile_id is not null")
+    moment = F.unix_micros("occurred_at").alias("moment")
+    sent = found.where("is_delivery").select("profile_id", "message_id", _hour().alias("hour"), moment, F.lit(1).alias("new"))
+    week = 168
+    past = sent.select(
+        "profile_id",
+        (F.col("hour") + week).alias("hour"),
+        (F.col("moment") + week * MICROS_PER_HOUR).alias("moment"),
+        F.lit(0).alias("new"),
+    )
+    in_hour = Window.partitionBy("profile_id", "hour")
+    so_far = in_hour.orderBy("moment")
+    both = sent.unionByName(past, allowMissingColumns=True)
+    near = F.sum("new").over(so_far) + F.sum(1 - F.col("new")).over(in_hour) - F.sum(1 - F.col("new")).over(so_far)
+    counted = both.withColumn("near", near).where("new = 1")
+
+    full_hours = Window.partitionBy("profile_id").orderBy("hour").rangeBetween(1 - week, -1)
+    hours = sent.groupBy("profile_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    hours = hours.select("profile_id", "hour", F.coalesce(F.sum("n").over(full_hours), F.lit(0)).alias("between"))
+    reactions = (
+        found.where((F.col("is_open") | F.col("is_out")) & (F.col("message_id") != ""))
+        .groupBy("profile_id", "message_id")
+        .agg(F.max(F.when(F.col("is_open"), moment)).alias("open"), F.max(F.when(F.col("is_out"), moment)).alias("out"))
+    )
+    judged = counted.join(hours, ["profile_id", "hour"]).join(reactions, ["profile_id", "message_id"], "left")
+    per_number = judged.groupBy((F.col("near") + F.col("between")).alias("emails_in_week")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("open") >= F.col("moment")).alias("opened"),
+        F.count_if(F.col("out") >= F.col("moment")).alias("opted_out"),
+    )
+    return per_number.withColumns(
+        {
+            "open_rate": rate(F.col("opened"), F.col("deliveries")),
+            "opt_out_rate": rate(F.col("opted_out"), F.col("deliveries")),
+        }
+    )

@@ -128,7 +128,8 @@ def plain_decimal_text(c):
     # Spark prints the shortest round-trip digits, switching to exponent notation for very
     # large or small magnitudes; a decimal cast of that text keeps every digit.
     text = c.cast("string")
-    fraction = text.try_cast("decimal(38,18)").cast("string")
+    small = text.contains("E-")
+    fraction = F.when(small, text.try_cast("decimal(38,37)").cast("string")).otherwise(text.try_cast("decimal(38,18)").cast("string"))
     fraction = F.regexp_replace(F.regexp_replace(fraction, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
     whole = F.concat(text.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
     return F.when(text.rlike("[eE]"), F.coalesce(fraction, whole, text)).otherwise(text)

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.config import DEFAULT_CONFIG, ReportConfig
-from inboxlens.operators import changes, forecast, journeys, people, products
+from inboxlens.operators import changes, consent_history as consent, forecast, journeys, people, products
 from inboxlens.schemas import METRIC_EVENTS
 from inboxlens.sources.tables import Tables
 from inboxlens.sources.versioned import VersionedTable, fresh_folder
@@ -72,3 +72,16 @@ def bought_together(
 def metric_changes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of days between which an event type's daily number shifts."""
     return changes.metric_changes(Tables(spark, root).events)
+
+
+def email_frequency_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Open and opt-out rates by how many emails the person got that week."""
+    t = Tables(spark, root)
+    return journeys.email_frequency_effect(t.events, t.catalog)
+
+
+def consent_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's marketing consent over time, from a new history table that holds one export."""
+    history = VersionedTable(spark, fresh_folder(spark, "consent-versions"))
+    consent.add_export(history, Tables(spark, root).profiles)
+    return consent.consent_periods(history.read(consent.VERSIONS))

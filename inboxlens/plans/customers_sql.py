@@ -90,3 +90,28 @@ pairs AS (
 SELECT product_a, product_b, together AS orders_together, a.orders AS orders_a, b.orders AS orders_b,
   together * (SELECT count(DISTINCT event_id) FROM listed) / (a.orders::DOUBLE * b.orders) AS lift
 FROM pairs JOIN counts a ON a.product = product_a JOIN counts b ON b.product = product_b"""
+
+EMAIL_FREQUENCY_EFFECT_SQL = f"""WITH {_NAMED.strip()},
+sent AS (
+  SELECT *, count(*) OVER (PARTITION BY profile_id ORDER BY epoch_us(occurred_at)
+    RANGE BETWEEN 604799999999 PRECEDING AND CURRENT ROW) AS emails_in_week
+  FROM named WHERE name = 'Received Email' AND profile_id IS NOT NULL),
+reactions AS (
+  SELECT profile_id, message_id, max(occurred_at) FILTER (WHERE name = 'Opened Email') AS opened_at,
+    max(occurred_at) FILTER (WHERE name = 'Unsubscribed from List') AS out_at
+  FROM named WHERE message_id <> '' AND name IN ('Opened Email', 'Unsubscribed from List') GROUP BY ALL)
+SELECT emails_in_week, count(*) AS deliveries, count(*) FILTER (WHERE opened_at >= occurred_at) AS opened,
+  count(*) FILTER (WHERE out_at >= occurred_at) AS opted_out,
+  count(*) FILTER (WHERE opened_at >= occurred_at) / count(*)::DOUBLE * 100 AS open_rate,
+  count(*) FILTER (WHERE out_at >= occurred_at) / count(*)::DOUBLE * 100 AS opt_out_rate
+FROM sent LEFT JOIN reactions USING (profile_id, message_id) GROUP BY 1"""
+
+CONSENT_HISTORY_SQL = """WITH versions AS (
+  SELECT profile_id, updated, subscriptions.email.marketing.consent AS consent FROM profiles
+  QUALIFY row_number() OVER (PARTITION BY profile_id, updated
+    ORDER BY page DESC, subscriptions.email.marketing.consent DESC NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM versions WINDOW w AS (PARTITION BY profile_id ORDER BY updated)
+  QUALIFY row_number() OVER w = 1 OR consent IS DISTINCT FROM lag(consent) OVER w)
+SELECT profile_id, consent, updated AS valid_from, lead(updated) OVER (PARTITION BY profile_id ORDER BY updated) AS valid_to
+FROM starts"""

@@ -15,7 +15,8 @@ from inboxlens.operators.events import (
     dedup_events,
     first_copies,
     first_copies_in_range,
-    for_message,
+    first_copies_where,
+    newest_first_copies,
     with_blank_dimensions,
 )
 from inboxlens.operators.ingest import ingest_events
@@ -49,8 +50,7 @@ def filter_dimension(spark: SparkSession, root: str, message_id: str | None = No
     t = Tables(spark, root)
     if message_id is None:
         message_id = top_message(t.events, t.catalog)
-    events = t.events.limit(0) if message_id is None else for_message(dedup_events(t.events), message_id)
-    return events.select(*EVENT_COLUMNS)
+    return first_copies_where(t.events, F.col("message_id") == F.lit(message_id), EVENT_COLUMNS)
 
 
 def filter_attributed(spark: SparkSession, root: str) -> DataFrame:
@@ -73,9 +73,8 @@ def resolve_metric_names(
 def recent_events(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """The ``n`` newest events (latest ``occurred_at``, ties by greater ``event_id``), ranked from 1."""
     cols = ["event_id", "metric_id", "profile_id", "occurred_at"]
-    events = first_copies(Tables(spark, root).events.select("ingested_at", *cols), cols)
+    newest = newest_first_copies(Tables(spark, root).events, n, cols)
     order = [F.desc("occurred_at"), F.desc("event_id")]
-    newest = events.orderBy(*order).limit(n)
     ranked = newest.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", *cols)
 

@@ -25,8 +25,8 @@ BACKFILL_LAST_DAY = date(2024, 4, 30)
 
 
 def stored_history(spark: SparkSession, root: str) -> DataFrame:
-    """The exported report history as stored (its own column order and types)."""
-    return spark.read.parquet(Tables(spark, root).report_history_path)
+    """The exported report history, read with the declared schema; columns are matched by name."""
+    return spark.read.schema(REPORT).parquet(Tables(spark, root).report_history_path)
 
 
 def working_history(spark: SparkSession, root: str) -> VersionedTable:

@@ -8,8 +8,10 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from inboxlens.operators import changes, forecast
+from inboxlens.operators import changes, consent_history, forecast
 from inboxlens.plans import customers, customers_sql
+from inboxlens.sources.tables import Tables
+from inboxlens.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -19,6 +21,8 @@ CASES = {
     "suppression_list": (customers.suppression_list, customers_sql.SUPPRESSION_LIST_SQL),
     "buyer_cohort_value": (customers.buyer_cohort_value, customers_sql.BUYER_COHORT_VALUE_SQL),
     "product_performance": (customers.product_performance, customers_sql.PRODUCT_PERFORMANCE_SQL),
+    "email_frequency_effect": (customers.email_frequency_effect, customers_sql.EMAIL_FREQUENCY_EFFECT_SQL),
+    "consent_history": (customers.consent_history, customers_sql.CONSENT_HISTORY_SQL),
     "bought_together": (customers.bought_together, customers_sql.BOUGHT_TOGETHER_SQL),
 }
 
@@ -75,6 +79,16 @@ def test_order_forecast_ignores_later_arrivals_and_knows_everyone(spark):
     assert expected([]) == {1: 0.0, 2: 0.0, 3: 0.0}
 
 
+def test_consent_history_from_exports_in_any_order(spark, odd, duck_odd, tmp_path):
+    profiles = Tables(spark, odd).profiles
+    parts = [profiles.where(f"pmod(xxhash64(updated), 3) = {k}") for k in (2, 0, 1, 0)]
+    history = VersionedTable(spark, str(tmp_path / "history"))
+    for part in parts:
+        consent_history.add_export(history, part)
+    periods = consent_history.consent_periods(history.read(consent_history.VERSIONS))
+    assert_same_rows(periods, duck_odd, customers_sql.CONSENT_HISTORY_SQL)
+
+
 def _least_cost(counts: list[int]) -> float:
     """The cost of the best division, found by trying all of them."""
     n, penalty = len(counts), 2 * np.var(counts) * np.log(len(counts))
