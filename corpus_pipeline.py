@@ -2,6 +2,11 @@
 
 Each stage takes what the one before kept. Its result is written to the shared
 folder and read again, so a stage never repeats an earlier one.
+
+Null texts count as empty. The quality rules drop them, very short texts and other
+poor ones; of repeated rows and near copies the one with the smallest ``doc_id``
+stays. Texts are worked on whole, in batches of bounded size. An empty table gives
+no rows. Other columns of ``documents`` are passed on unchanged up to the last stage.
 """
 
 from __future__ import annotations
@@ -10,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.llm import decontamination, personal_data, piece_tokens, quality_rules, similarity_join
 from inboxlens.llm.jobs import table, tokenizer_file
-from inboxlens.llm.storage import stored
+from inboxlens.llm.storage import send_small_batches, stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep. As the first stage, it also sets the session's batches for all of them."""
+    send_small_batches(spark)
     return quality_rules.good_documents(docs)
 
 
