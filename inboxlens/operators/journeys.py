@@ -18,6 +18,7 @@ from inboxlens.operators.aggregate import money
 from inboxlens.operators.catalog import type_flags
 from inboxlens.operators.events import first_copies_of_types
 from inboxlens.schemas import MONEY
+from inboxlens.sources.versioned import written_once
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -59,6 +60,7 @@ def attribute_conversions(
         "profile_id", _hour().alias("hour"), apart.alias("apart"), "occurred_at", touch.alias("touch"), "is_conversion",
         F.struct("event_id", "metric_id", "value").alias("event"),
     ).where(F.col("is_conversion") | F.col("touch").isNotNull())
+    marked = written_once(marked, "conversions-and-touches")
 
     hours = marked.where("profile_id is not null").groupBy("profile_id", "hour").agg(F.max("touch").alias("touch"))
     earlier = Window.partitionBy("profile_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -147,6 +149,7 @@ def email_frequency_effect(events: DataFrame, catalog: DataFrame, names: MetricN
     )
     columns = ["event_id", "metric_id", "profile_id", "occurred_at", "message_id"]
     found = first_copies_of_types(events, flags, columns).where("profile_id is not null")
+    found = written_once(found.drop("event_id", "metric_id"), "emails-and-reactions")
     moment = F.unix_micros("occurred_at").alias("moment")
     sent = found.where("is_delivery").select("profile_id", "message_id", _hour().alias("hour"), moment, F.lit(1).alias("new"))
     week = 168

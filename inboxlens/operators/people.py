@@ -13,7 +13,7 @@ from inboxlens.operators.audience import profile_state
 from inboxlens.operators.catalog import type_flags
 from inboxlens.operators.events import first_copies_of_types
 from inboxlens.schemas import METRIC_EVENTS, MONEY
-from inboxlens.sources.versioned import VersionedTable, fresh_folder
+from inboxlens.sources.versioned import VersionedTable, written_once
 
 OPTED_OUT = ["UNSUBSCRIBED", "SUPPRESSED"]
 
@@ -60,10 +60,7 @@ def erase_deleted_people(events: DataFrame, profiles: DataFrame, target: Version
     with their long properties, are never shuffled; a longer list is joined by
     shuffling both sides. Readers see the new table only once it is complete.
     """
-    spark = events.sparkSession
-    path = fresh_folder(spark, "deleted-people")
-    deleted_people(events, profiles).write.parquet(path)
-    deleted = spark.read.schema("profile_id long").parquet(path).select(F.col("profile_id").alias("_deleted"))
+    deleted = written_once(deleted_people(events, profiles), "deleted-people").select(F.col("profile_id").alias("_deleted"))
     marked = events.join(deleted, F.col("profile_id") == F.col("_deleted"), "left")
     gone = F.col("_deleted").isNotNull()
     kept = {c: F.when(~gone, F.col(c)) for c in ("profile_id", "properties")}

@@ -9,6 +9,7 @@ from inboxlens.config import ReportConfig
 from inboxlens.functions.rates import rate
 from inboxlens.operators.catalog import type_flags
 from inboxlens.operators.events import first_copies_of_types
+from inboxlens.sources.versioned import written_once
 
 
 def item_names(properties: str = "properties") -> Column:
@@ -54,12 +55,14 @@ def bought_together(events: DataFrame, catalog: DataFrame, config: ReportConfig,
     """
     flags = type_flags(catalog, {"is_order": [config.names.placed_order]})
     found = first_copies_of_types(events, flags, ["event_id", "metric_id", "occurred_at", "properties"])
-    orders = found.select("event_id", F.explode(item_names()).alias("product"))
-    counts = orders.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    often = counts.where(F.col("orders") >= min_orders)
+    orders = found.select(F.sort_array(item_names()).alias("items")).where(F.size("items") > 0)
+    orders = written_once(orders.withColumn("order_id", F.monotonically_increasing_id()), "ordered-products")
+    listed = orders.select("order_id", F.explode("items").alias("product"))
+    counts = listed.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    often = written_once(counts.where(F.col("orders") >= min_orders), "products-ordered-often")
     baskets = (
-        orders.join(often, "product", "left_semi")
-        .groupBy("event_id")
+        listed.join(often, "product", "left_semi")
+        .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("product")).alias("items"))
         .where(F.size("items") > 1)
     )
@@ -68,7 +71,7 @@ def bought_together(events: DataFrame, catalog: DataFrame, config: ReportConfig,
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     together = together.where(F.col("orders_together") >= min_orders)
     side = lambda s: often.select(F.col("product").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}"))
-    total = orders.agg(F.count_distinct("event_id").alias("n")).scalar()
+    total = orders.agg(F.count(F.lit(1)).alias("n")).scalar()
     lift = F.col("orders_together") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
         together.join(side("a"), "product_a")

@@ -81,6 +81,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{new_run_id()}")
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the work folder and read it back.
+
+    For a result that a job uses several times: Spark would otherwise compute it
+    for each use, and again after losing executors.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A folder of immutable Parquet versions with atomic publication."""
 
