@@ -61,9 +61,9 @@ def read_documents(spark: SparkSession, path: str, schema: StructType, indented:
 
 def _usable(documents: DataFrame) -> DataFrame:
     """The parsed documents; one that isn't usable stops the job, so none goes missing unseen."""
-    told = F.concat(F.col("reason"), F.lit(" in "), F.col("file"))
-    checked = F.when(F.col("reason").isNull(), F.col("doc")).otherwise(F.raise_error(told))
-    return documents.select(checked.alias("doc"))
+    told = F.raise_error(F.concat(F.col("reason"), F.lit(" in "), F.col("file")))
+    # As a filter it also runs when a caller only counts rows.
+    return documents.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(told.cast("boolean"))).select("doc")
 
 
 def read_pages(spark: SparkSession, path: str, schema: StructType, indented: bool = False) -> DataFrame:

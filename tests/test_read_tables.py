@@ -9,8 +9,8 @@ import re
 import pytest
 
 from inboxlens.plans import reporting
-from inboxlens.schemas import CATALOG_PAGE
-from inboxlens.sources.documents import read_pages
+from inboxlens.schemas import CATALOG_PAGE, SEGMENT_DETAIL
+from inboxlens.sources.documents import read_pages, read_resources
 
 EVENT_TABLES = {"metric_events", "metric_catalog"}
 READS = {
@@ -31,8 +31,10 @@ def test_indented_and_cut_off_pages(spark, tmp_path):
     page = json.dumps({"data": [{"id": "AbC123"}]}, indent=2)
     (tmp_path / "a.json").write_text(page)
     assert read_pages(spark, str(tmp_path), CATALOG_PAGE, indented=True).count() == 1
-    with pytest.raises(Exception, match="(?i)malformed"):
+    with pytest.raises(Exception, match="unreadable in file"):
         read_pages(spark, str(tmp_path), CATALOG_PAGE).collect()
     (tmp_path / "b.json").write_text(page[:-9])  # deliberately cut off
-    with pytest.raises(Exception, match="(?i)malformed"):
+    with pytest.raises(Exception, match="unreadable in file"):
         read_pages(spark, str(tmp_path), CATALOG_PAGE, indented=True).collect()
+    with pytest.raises(Exception, match="unreadable in file"):
+        read_resources(spark, str(tmp_path), SEGMENT_DETAIL, indented=True).count()
