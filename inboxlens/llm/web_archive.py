@@ -8,8 +8,10 @@ Files may be plain (``.warc``) or compressed (``.warc.gz``).
 Equal payloads of at least ``SHARED_BYTES`` bytes are stored once, as the
 response with the smallest page id; the others are revisit records that refer to
 it. Null html is an empty payload. Pages without an id can revisit but are never
-referred to. Repeated pages are told apart by their place in the input, so that
-must give the same order when it is read again, as files do.
+referred to. Rows with the same page id and payload are told apart by their place
+in the input, so that must give the same order when it is read again, as files do.
+An empty table gives an empty archive. Only the three columns of pages are read, so
+others can't clash.
 """
 
 from __future__ import annotations
@@ -44,8 +46,8 @@ SHARED_BYTES = 100
 PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Characters that an address may keep in a header; control characters are percent-encoded.
-_PLAIN = "".join(map(chr, range(32, 127)))
+# What an address can't keep in a header: spaces in front and control characters are percent-encoded.
+_UNSAFE = re.compile(r"^ +|[\x00-\x1f\x7f-\x9f]+")
 
 FIELDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint"
 SCHEMA = pa.schema(
@@ -69,7 +71,7 @@ def record(row: dict, date: str) -> bytes:
         "WARC-Type": row["record_type"],
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
         "WARC-Date": date,
-        "WARC-Target-URI": None if row["url"] is None else quote(row["url"], safe=_PLAIN + "".join(set(row["url"]) - set(map(chr, range(160))))),
+        "WARC-Target-URI": None if row["url"] is None else _UNSAFE.sub(lambda found: quote(found[0]), row["url"]),
         "WARC-Payload-Digest": f"sha256:{row['payload_digest']}",
         "WARC-Profile": SAME_PAYLOAD if row["record_type"] == "revisit" else None,
         "Page-ID": row["page_id"],
@@ -227,16 +229,21 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.octet_length(html).cast("bigint").alias("payload_bytes"),
         F.monotonically_increasing_id().alias("place"),
     )
-    shared = rows.filter((F.col("payload_bytes") >= SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("payload_digest")
-    firsts = shared.agg(F.min("page_id").alias("first_id"), F.min_by("place", "page_id").alias("first_place"))
-    several = rows.filter(F.col("payload_bytes") >= SHARED_BYTES).groupBy("payload_digest").count().filter("count > 1")
-    firsts = stored(firsts.join(several.select("payload_digest"), "payload_digest"), "shared-payloads")
-    again = F.col("first_id").isNotNull() & (F.col("place") != F.col("first_place"))
+    shared = rows.filter(F.col("payload_bytes") >= SHARED_BYTES)
+    per_id = shared.groupBy("payload_digest", "page_id").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
+    known = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "n", "place"))
+    firsts = per_id.groupBy("payload_digest").agg(F.min(known).alias("first"), F.sum("n").alias("copies"))
+    firsts = stored(firsts.filter("copies > 1 and first is not null").drop("copies"), "shared-payloads")
+    # The place only tells rows with the same id apart, so the order of the input matters for no others.
+    is_first = F.col("page_id").eqNullSafe(F.col("first.page_id")) & (
+        (F.col("first.n") == 1) | (F.col("place") == F.col("first.place"))
+    )
+    again = F.col("first").isNotNull() & ~is_first
     records = rows.join(firsts, "payload_digest", "left").select(
         "page_id",
         "url",
         F.when(again, "revisit").otherwise("response").alias("record_type"),
-        F.when(again, F.col("first_id")).alias("refers_to"),
+        F.when(again, F.col("first.page_id")).alias("refers_to"),
         "payload_digest",
         "payload_bytes",
         F.when(~again, F.col("html").cast("binary")).alias("payload"),

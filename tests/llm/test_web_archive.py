@@ -8,6 +8,8 @@ import hashlib
 import json
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from inboxlens.llm import files, web_archive
@@ -23,6 +25,7 @@ PAGES = [
     (9, "http://b.example/", None),
     (10, "http://b.example/", ""),
     (11, "http://c.example/", "x" * 200_000),
+    (12, "http://ä.example/é?ü=1", "short"),
 ]
 
 
@@ -50,10 +53,24 @@ def test_filters_and_payloads(spark, folder):
     assert "payload" not in rows.columns
     assert rows.filter("record_type = 'revisit'").count() == 3
     assert rows.filter("url = 'http://b.example/' and page_id > 9").count() == 1
+    assert rows.filter("url = 'http://ä.example/é?ü=1'").count() == 1
     payloads = {r.page_id: r.payload for r in web_archive.read_archives(spark, folder).filter("record_type = 'response'").collect()}
     assert bytes(payloads[11]) == b"x" * 200_000 and bytes(payloads[7]) == PAGES[4][2].encode()
 
 
+def test_payloads_stay_when_the_order_changes(spark, tmp_path):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(pa.array(np.random.default_rng().permutation(batch.num_rows)))
+
+    schema = "page_id bigint, url string, html string"
+    pages = spark.createDataFrame([(k, "", f"{k % 5}" * 200) for k in range(400)], schema).coalesce(1)
+    web_archive.write_archives(pages.mapInArrow(shuffled, schema), f"file://{tmp_path}/archive")
+    rows = web_archive.read_archives(spark, f"file://{tmp_path}/archive").collect()
+    assert len(rows) == 400
+    assert sorted(r.page_id for r in rows if r.record_type == "response") == [0, 1, 2, 3, 4]
+
+
 def test_compressed_and_cut_off_archives(spark, folder, tmp_path):
     other = tmp_path / "other"
     other.mkdir()
