@@ -3,12 +3,15 @@
 A window is ``WINDOW`` consecutive words of an item; a shorter item is one
 window. Words are lower-cased runs of letters, digits and non-ASCII characters.
 Each slice of training texts becomes a shard with its own FM-index over the
-parts made of benchmark words, and all windows are searched in it at once.
-Overlapping occurrences are merged into spans.
+parts made of benchmark words, and all windows are searched in it at once. A window
+that several items share is searched once and stands for all of them. Overlapping
+occurrences are merged into spans.
 
 The benchmark is read in blocks of ``BLOCK_BYTES`` by every shard, so neither
-table needs to fit in memory. Null texts have no words. Items without words or
-without an id never occur. Repeated rows are each judged.
+table needs to fit in memory, and texts are worked on in slices of bounded size. Null
+texts have no words. Items without words or without an id never occur. Repeated rows
+are each judged. An empty table of texts gives no rows, an empty benchmark no hits.
+Other columns of ``docs`` travel inside a struct, so none can clash with a new one.
 """
 
 from __future__ import annotations
@@ -42,11 +45,59 @@ HIT_FIELDS = "n_words bigint, n_hit bigint, items array<bigint>, spans array<str
 
 
 class Phrases(NamedTuple):
+    """The different windows of a block, and the items of each group of windows that the same items hold."""
+
     vocabulary: pa.Array
     flat: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
+    groups: np.ndarray
     items: np.ndarray
+    item_ends: np.ndarray
+
+
+def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs (``a[i]``, ``b[i]``), sorted."""
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[new], b[new]
+
+
+def different_windows(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index of each different window, and for every window the number of the one that it equals.
+
+    Runs of 1, 2, 4, ... words are numbered by their halves. Two such runs, from the
+    window's start and up to its end, cover it.
+    """
+    code, runs, width = np.zeros(len(starts), np.int64), flat, 1
+    size = 1 + max(len(flat), int(flat.max(initial=0)))
+    while width <= lengths.max(initial=0):
+        own = np.flatnonzero((lengths >= width) & (lengths < 2 * width))
+        code[own] = runs[starts[own]] * size + runs[starts[own] + lengths[own] - width]
+        after = runs[np.minimum(np.arange(len(runs)) + width, len(runs) - 1)]
+        runs = np.unique(runs * size + after, return_inverse=True)[1]
+        width *= 2
+    code = np.unique(code, return_inverse=True)[1]
+    return np.unique(code * (WINDOW + 1) + lengths, return_index=True, return_inverse=True)[1:]
+
+
+def item_groups(window: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window the number of its set of items, then all sets' items and their ``len + 1`` offsets."""
+    window, item = distinct_pairs(window, item)
+    counts = np.bincount(window)
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    single = np.flatnonzero(counts == 1)
+    alone, groups = np.unique(item[ends[single]], return_inverse=True)
+    of = np.zeros(len(counts), np.int64)
+    of[single] = groups
+    several: dict[bytes, int] = {}
+    for k in np.flatnonzero(counts > 1).tolist():
+        of[k] = len(alone) + several.setdefault(item[ends[k] : ends[k + 1]].tobytes(), len(several))
+    sets = [np.frombuffer(items, item.dtype) for items in several]
+    sizes = np.concatenate([np.ones(len(alone), np.int64), np.array([len(x) for x in sets], np.int64)])
+    return of, np.concatenate([alone, *sets]), np.concatenate([[0], np.cumsum(sizes)])
 
 
 @lru_cache(maxsize=1)
@@ -59,13 +110,11 @@ def phrases(uri: str) -> Phrases:
     coded = flat.dictionary_encode()
     counts = np.diff(ends)
     windows = np.where(counts > WINDOW, counts - WINDOW + 1, np.minimum(counts, 1))
-    return Phrases(
-        coded.dictionary,
-        coded.indices.to_numpy().astype(np.int64) + 1,
-        ranges(ends[:-1], windows),
-        np.repeat(np.minimum(counts, WINDOW), windows),
-        np.repeat(table["item_id"].to_numpy(), windows),
-    )
+    symbols = coded.indices.to_numpy().astype(np.int64) + 1
+    starts, lengths = ranges(ends[:-1], windows), np.repeat(np.minimum(counts, WINDOW), windows)
+    first, window = different_windows(symbols, starts, lengths)
+    groups = item_groups(window, np.repeat(table["item_id"].to_numpy(), windows))
+    return Phrases(coded.dictionary, symbols, starts[first], lengths[first], *groups)
 
 
 def occurrences(flat: pa.Array, ends: np.ndarray, found: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -97,21 +146,24 @@ def hits(texts: pa.Array, blocks: list[str]) -> list[pa.Array]:
     """The columns ``HIT_FIELDS`` for a shard of whole texts."""
     flat, ends = words(texts, WORD_BYTES)
     edge = np.zeros(len(flat) + 1, np.int64)
-    pairs = [np.zeros((0, 2), np.int64)]
+    none = np.zeros(0, np.int64)
+    pairs = [(none, none)]
     for block in blocks:
         found = phrases(block)
         at, window = occurrences(flat, ends, found)
         edge += np.bincount(at, minlength=len(edge)) - np.bincount(at + found.lengths[window], minlength=len(edge))
         owner = np.searchsorted(ends, at, side="right") - 1
-        pairs.append(np.unique(np.stack([owner, found.items[window]], 1), axis=0))
+        owner, group = distinct_pairs(owner, found.groups[window])
+        sizes = np.diff(found.item_ends)[group]
+        pairs.append(distinct_pairs(np.repeat(owner, sizes), found.items[ranges(found.item_ends[group], sizes)]))
     hit = np.cumsum(edge)[:-1] > 0
-    pairs = np.unique(np.concatenate(pairs), axis=0)
-    n_items = np.bincount(pairs[:, 0], minlength=len(texts))
+    owners, items = distinct_pairs(*(np.concatenate(x) for x in zip(*pairs)))
+    n_items = np.bincount(owners, minlength=len(texts))
     n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[ends])
     return [
         pa.array(np.diff(ends)),
         pa.array(n_hit),
-        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_items)]).astype(np.int32)), pa.array(pairs[:, 1])),
+        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_items)]).astype(np.int32)), pa.array(items)),
         _spans(texts, ends, hit),
     ]
 

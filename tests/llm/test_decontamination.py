@@ -87,3 +87,14 @@ def test_index_finds_every_occurrence():
         for s, a, b in zip(starts, low, high):
             want = [k for k in range(501 - length) if (text[k : k + length] == text[s : s + length]).all()]
             assert sorted(index.locate(np.arange(a, b))) == want
+
+
+def test_items_that_share_a_sentence(spark):
+    shared = " ".join(f"shared{k}" for k in range(40))
+    items = [(i, f"{shared} {' '.join(f'item{i}x{k}' for k in range(15))}") for i in range(1500)] + [(7, "two words"), (9, "two words")]
+    texts = [(i, f"own{i} {shared} end{i}") for i in range(1500)] + [(-1, "two words"), (-2, items[3][1]), (-3, "two")]
+    got = decontamination.contamination_report(
+        spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    )
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in got.collect()}
+    assert got == {**{i: (42, 40, 1500) for i in range(1500)}, -1: (2, 2, 2), -2: (55, 55, 1500), -3: (1, 0, 0)}
