@@ -7,9 +7,11 @@ pattern is as trustworthy as the tokens that occur in it, a token as its pattern
 and a few rounds over this graph of patterns and tokens carry trust from the seeds
 to unseen ones. Version numbers and the like stand in patterns without seeds.
 
-Everything is built-in column functions. Null texts have no findings. Findings
-depend on the text alone, so they are joined by a key of it, and repeated rows get
-equal ones.
+Everything is built-in column functions. Null texts have no findings, and an empty
+table gives no rows. Findings depend on the text alone, so they are joined by a key of
+it, and repeated rows get equal ones. Other columns of ``docs`` travel inside a struct,
+so none can clash with a new one. Arrays of findings are summed up in blocks, so very
+long texts with very many findings take time about in proportion.
 """
 
 from __future__ import annotations
@@ -39,22 +41,54 @@ ROUNDS = 6
 PRIOR = 1.0
 TRUSTED = 0.5
 
+# Entries of an array that are worked on one after another.
+BLOCK = 256
+
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_MATCHES = "array<struct<value:string,gap:string,start:int,end:int>>"
+_TOKEN = "struct<core:string,word_before:string,start:int,end:int>"
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(values: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of each block of up to ``BLOCK`` entries of the array ``values``."""
+    last = F.greatest(F.floor((F.size(values) - 1) / BLOCK), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: use(F.slice(values, k * BLOCK + 1, F.lit(BLOCK))))
+
+
+def before_each(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of the whole numbers ``values`` what ``add`` makes of 0 and all earlier ones."""
+
+    def scan(part: Column) -> Column:
+        start = F.array(F.lit(0)).cast("array<int>")
+        return F.aggregate(part, start, lambda so_far, v: F.array_append(so_far, add(F.element_at(so_far, -1), v)))
+
+    def joined(parts: Column, heads: Column) -> Column:
+        inner = lambda part, k: F.transform(F.slice(part, F.lit(1), F.size(part) - 1), lambda v: add(heads[k], v))
+        return F.flatten(F.transform(parts, inner))
+
+    scanned = once(values, lambda v: blocks(v, scan))
+    return once(scanned, lambda parts: once(scan(F.transform(parts, lambda p: F.element_at(p, -1))), lambda heads: joined(parts, heads)))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` with the text before each (``gap``) and their place in code points."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["value"])
-        found = F.struct(pair["value"].alias("value"), pair["gap"].alias("gap"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.array_append(so_far["found"], found).alias("found"))
+    length = lambda pair: F.char_length(pair["gap"]) + F.char_length(pair["value"])
+
+    def placed(pairs: Column, before: Column) -> Column:
+        def place(pair: Column, k: Column) -> Column:
+            start, end = before[k] + F.char_length(pair["gap"]), before[k] + length(pair)
+            return F.struct(pair["value"].alias("value"), pair["gap"].alias("gap"), start.alias("start"), end.alias("end"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCHES).alias("found"))
-    return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add, lambda x: x["found"])
+        return F.transform(pairs, place)
+
+    full = F.filter(pairs, lambda p: p["value"].isNotNull())
+    return once(full, lambda p: once(before_each(F.transform(p, length), lambda x, y: x + y), lambda before: placed(p, before)))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -113,9 +147,44 @@ def _findings(text: Column, kind: str, pattern: str, possible: Column, valid: Ca
     return F.when(possible, spans).otherwise(F.array().cast(_SPANS))
 
 
-def _with_word_before(match: Column) -> Column:
-    word = F.regexp_extract(F.right(match["gap"], F.lit(60)), r"(\S+)\s*$", 1)
-    return F.struct(match["value"].alias("value"), word.alias("word_before"), match["start"].alias("start"), match["end"].alias("end"))
+def _tokens(text: Column) -> Column:
+    """Each token's core with its place, and the word before the token."""
+
+    def trimmed(match: Column) -> Column:
+        lead = F.char_length(F.regexp_extract(match["value"], r"^[^\p{L}\p{N}+(]*+", 0))
+        tail = F.char_length(F.regexp_extract(match["value"], r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$", 0))
+        word = F.regexp_extract(match["gap"], r"(?<!\S)\S++(?=\s*+$)", 0)
+        return F.struct(match["value"].alias("value"), word.alias("word"), match["start"].alias("at"), lead.alias("lead"), tail.alias("tail"))
+
+    def core(token: Column) -> Column:
+        length = F.char_length(token["value"]) - token["lead"] - token["tail"]
+        start = token["at"] + token["lead"]
+        return F.struct(
+            token["value"].substr(token["lead"] + 1, length).alias("core"),
+            F.lower(token["word"]).alias("word_before"),
+            start.alias("start"),
+            (start + length).alias("end"),
+        )
+
+    return F.transform(F.transform(matches(text, TOKEN), trimmed), core)
+
+
+def _with_seeds(tokens: Column, known: Column) -> Column:
+    """``tokens`` with whether each overlaps one of the ``known`` findings.
+
+    It does if the findings that start before its end reach beyond its start. All
+    are put in order of these places for that.
+    """
+    kind = f"array<struct<at:int,reach:int,token:{_TOKEN}>>"
+    ends = F.transform(tokens, lambda t: F.struct(t["end"], F.lit(0), t)).cast(kind)
+    starts = F.transform(known, lambda k: F.struct(k["start"], k["end"], F.lit(None).cast(_TOKEN))).cast(kind)
+
+    def marked(places: Column, reached: Column) -> Column:
+        seed = lambda p, k: F.struct(p["token"].alias("token"), (reached[k] > p["token"]["start"]).alias("seed"))
+        return F.filter(F.transform(places, seed), lambda p: p["token"].isNotNull())
+
+    ordered = F.array_sort(F.concat(ends, starts))
+    return once(ordered, lambda o: once(before_each(F.transform(o, lambda p: p["reach"]), F.greatest), lambda reached: marked(o, reached)))
 
 
 def with_known_forms(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -126,26 +195,14 @@ def with_known_forms(docs: DataFrame, keep: list[str]) -> DataFrame:
         "doc",
         F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b")).alias("text_key"),
         known_forms(F.col("text")).alias("known"),
-        F.when(F.col("text").rlike("[0-9]"), F.transform(matches(F.col("text"), TOKEN), _with_word_before)).alias("tokens"),
+        F.when(F.col("text").rlike("[0-9]"), _tokens(F.col("text"))).alias("tokens"),
     )
 
 
 def graph(found: DataFrame) -> DataFrame:
     """One row for each token of each different text: its core, patterns and place, and whether it is a seed."""
-    token = F.explode("tokens").alias("token")
-    rows = found.filter(F.size("tokens") > 0).select("text_key", "known", token)
-    lead = F.char_length(F.regexp_extract("token.value", r"^[^\p{L}\p{N}+(]*", 0))
-    tail = F.char_length(F.regexp_extract("token.value", r"[^\p{L}\p{N}]*$", 0))
-    rows = rows.select(
-        "text_key",
-        "known",
-        (F.col("token.start") + lead).alias("start"),
-        (F.col("token.end") - tail).alias("end"),
-        F.col("token.value").substr(lead + 1, F.char_length("token.value") - lead - tail).alias("core"),
-        F.lower("token.word_before").alias("word_before"),
-    )
-    inside = F.exists("known", lambda k: (k["start"] < F.col("end")) & (k["end"] > F.col("start")))
-    rows = rows.select("text_key", "start", "end", inside.alias("seed"), "core", "word_before")
+    marked = F.explode(_with_seeds(F.col("tokens"), F.col("known"))).alias("marked")
+    rows = found.filter(F.size("tokens") > 0).select("text_key", marked).select("text_key", "marked.seed", "marked.token.*")
     rows = rows.filter(F.col("seed") | ((F.col("end") - F.col("start") >= LEAST_LENGTH) & ~fails_check(F.col("core"))))
     # Numbers of one kind have as many digits in each place; cards and dates say nothing about them.
     number = ~F.col("seed") & ~F.col("core").rlike(r"\p{L}")
@@ -211,20 +268,23 @@ def findings_report(docs: DataFrame) -> DataFrame:
 def redacted_text(text: Column, spans: Column) -> Column:
     """``text`` with ``<kind>`` in place of each finding; of overlapping findings the first one gives its name."""
 
-    def add(so_far: Column, span: Column) -> Column:
-        gap = text.substr(so_far["at"] + 1, span["start"] - so_far["at"])
-        new = span["start"] >= so_far["at"]
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(new, F.concat(so_far["out"], gap, F.lit("<"), span["kind"], F.lit(">"))).otherwise(so_far["out"]).alias("out"),
-        )
-
-    ordered = F.transform(
-        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"]))),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(ordered, start, add, lambda x: F.concat(x["out"], text.substr(x["at"] + 1, F.char_length(text))))
+    def new(ordered: Column, reached: Column) -> Column:
+        cut = lambda s, k: F.struct(reached[k].alias("start"), s["start"].alias("end"), s["kind"].alias("kind"))
+        return F.filter(F.transform(ordered, cut), lambda c: c["end"] >= c["start"])
+
+    def written(cuts: Column) -> Column:
+        # Places are counted from the block's own start, as finding one takes time in proportion to it.
+        first = cuts[0]["start"]
+        near = text.substr(first + 1, F.element_at(cuts, -1)["end"] - first)
+        piece = lambda near, c: F.concat(near.substr(c["start"] - first + 1, c["end"] - c["start"]), F.lit("<"), c["kind"], F.lit(">"))
+        return once(near, lambda near: F.array_join(F.transform(cuts, lambda c: piece(near, c)), ""))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    reached = lambda o: before_each(F.transform(o, lambda s: s["end"]), F.greatest)
+    cuts = once(ordered, lambda o: once(reached(o), lambda r: new(o, r)))
+    start = F.array_join(once(cuts, lambda c: blocks(c, lambda part: once(part, written))), "")
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.concat(start, text.substr(end + 1, F.char_length(text)))
 
 
 def redacted_documents(docs: DataFrame) -> DataFrame:

@@ -88,3 +88,14 @@ def test_numbers_are_found_by_their_surroundings(spark):
 
 def test_empty_table(spark):
     assert personal_data.findings_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_very_many_findings_in_one_text(spark):
+    # Addresses made up for this test.
+    text = "; ".join(f"10.0.{i // 256 % 256}.{i % 256}" for i in range(60000))
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string")
+    report = {r.doc_id: r for r in personal_data.findings_report(docs).collect()}
+    places = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9.]+", text)]
+    assert (report[1].n_ip, report[1].spans) == (60000, ",".join(places))
+    redacted = {r.doc_id: r.text for r in personal_data.redacted_documents(docs).collect()}
+    assert redacted == {1: "; ".join(["<ip>"] * 60000), 2: None}
