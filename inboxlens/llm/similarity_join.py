@@ -5,13 +5,17 @@ order. The order here is rarest first, so those few are seldom shared by
 chance. Small sets are light: they are keyed by every pair of their first
 tokens, of which two similar sets share at least one. Large sets are heavy:
 each of their first tokens has an inverted list that is scanned. The boundary
-between the two is the size where the expected costs are equal.
+between the two is the size where the expected costs are equal, which depends on
+how many candidate pairs the lists of rare shingles give.
 
 1. ``profiled`` reads every whole text once: set size, a digest that equal sets
-   share, and counts of all shingles in a sketch of fixed size.
+   share, and counts of all shingles in a sketch of fixed size. For the costs it also
+   notes the shingles of a small slice of the hash range, whose lists are counted.
 2. ``keyed`` reads the texts again and emits the keys.
 3. ``candidates`` scans the lists. A short list gives all its pairs. A long one
-   gives each member a link to its first one only, and its members are kept.
+   gives each member a link to its first one only, and its members are kept. A pair
+   whose shared token stands too late in one of the sets for enough others to follow
+   is left out: similar sets also meet at their first shared token.
 4. Candidates are verified on the whole texts, and components follow. Members of
    a kept list that are still in different components are then paired too, so
    no link between components is lost, while a group of thousands of copies
@@ -44,10 +48,13 @@ SKETCH = 1 << 20
 CHUNK = 1 << 12
 # Lists of up to so many members give all their pairs.
 SHORT_LIST = 8
-# What a candidate pair costs, measured in emitted keys.
-PAIR_COST = 0.5
-# 64-bit words of parities that stand for a set in a first comparison.
+# What a candidate pair costs, measured in emitted keys: about 100 bytes are shuffled for it, and 14 for a key.
+PAIR_COST = 7
+# Lists are counted for shingles with hashes below this, one in 256.
+COUNTED_BELOW = np.uint64(1 << 56)
+# 64-bit words of parities that stand for a set, and how many of them remain for a first comparison.
 PARITY_WORDS = 16
+BRIEF_WORDS = 8
 # Up to so many document ids (16 bytes each) go to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 # The order of a shingle has its frequency class above so many bits of its hash.
@@ -59,19 +66,36 @@ def first_tokens(size: int) -> int:
     return size - -(-SHARED * size // OF) + 1
 
 
-def light_below(list_length: float) -> int:
+def light_below(pairs_per_key: float) -> int:
     """The smallest set size for which inverted lists cost less than pairs of tokens.
 
-    ``list_length`` is the mean number of other sets in a shingle's list. Each
-    list member makes at most one candidate pair with the list's first one.
+    ``pairs_per_key`` is the mean number of candidate pairs that an entry in a list of
+    a rare shingle leads to. Pairs of tokens are hardly ever shared by chance.
     """
-    scan = 1 + PAIR_COST * min(1.0, list_length)
+    scan = 1 + PAIR_COST * pairs_per_key
     size = SHARED
     while math.comb(first_tokens(size) + 1, 2) <= scan * first_tokens(size) + 1:
         size += 1
     return size
 
 
+def pairs_per_key(sets: DataFrame) -> float:
+    """The mean number of candidate pairs for each entry in the lists that heavy sets would use.
+
+    These are the lists of the rarest shingles, as many as first tokens are in a set.
+    """
+    entries = sets.select("digest", F.explode("counted").alias("shingle")).distinct()
+    length = F.least("count", F.lit(SHORT_LIST + 1)).alias("length")
+    lists = entries.groupBy("shingle").count().groupBy(length).agg(F.sum("count").alias("entries")).collect()
+    wanted = sum(row.entries for row in lists) * (OF - SHARED) / OF
+    left, pairs = wanted, 0.0
+    for row in sorted(lists):
+        used = min(left, row.entries)
+        pairs += used * ((row.length - 1) / 2 if row.length <= SHORT_LIST else 2)
+        left -= used
+    return pairs / wanted if wanted else 0.0
+
+
 def parity_bits(own: np.ndarray, parts: int = 64 * PARITY_WORDS) -> np.ndarray:
     """For each of ``parts`` (a power of two) of the hash range whether a set has an odd number of shingles there."""
     odd = np.bincount(own >> np.uint64(65 - parts.bit_length()), minlength=parts) & 1
@@ -89,19 +113,24 @@ def parts_apart(x: bytes, y: bytes) -> int:
     return int((np.bitwise_xor.reduce(many.reshape(len(few), -1), axis=1) != few).sum())
 
 
-def may_be_similar(n: str, m: str, bits: str, other: str) -> Column:
+def brief(bits: str) -> Column:
+    """The parities ``bits`` in half as many parts, each joined from two."""
+    return F.array(*[F.col(bits)[k].bitwiseXOR(F.col(bits)[k + BRIEF_WORDS]) for k in range(BRIEF_WORDS)])
+
+
+def may_be_similar(n: str, m: str, bits: str, other: str, words: int = PARITY_WORDS) -> Column:
     """False only for sets that can't be similar enough.
 
     Each part with different parity holds a shingle that only one set has, and
     similar sets have at most a ninth of their summed sizes of those.
     """
-    apart = sum(F.bit_count(F.col(bits)[k].bitwiseXOR(F.col(other)[k])) for k in range(PARITY_WORDS))
+    apart = sum(F.bit_count(F.col(bits)[k].bitwiseXOR(F.col(other)[k])) for k in range(words))
     return apart * (OF + SHARED) <= (F.col(n) + F.col(m)) * (OF - SHARED)
 
 
 def profiled(docs: DataFrame) -> DataFrame:
     """Two kinds of rows: one for each document, and the tasks' chunks of the shingle sketch."""
-    schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, fine binary, chunk int, counts binary"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, fine binary, counted array<bigint>, chunk int, counts binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(SKETCH, np.uint32)
@@ -116,6 +145,7 @@ def profiled(docs: DataFrame) -> DataFrame:
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array([parity_bits(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     pa.array([fine_parities(s) for s in sets], pa.binary()),
+                    pa.array([s[: np.searchsorted(s, COUNTED_BELOW)].view(np.int64) for s in sets], pa.list_(pa.int64())),
                     none.cast(pa.int32()),
                     none.cast(pa.binary()),
                 ],
@@ -131,6 +161,7 @@ def profiled(docs: DataFrame) -> DataFrame:
                 none.cast(pa.binary()),
                 none.cast(pa.list_(pa.int64())),
                 none.cast(pa.binary()),
+                none.cast(pa.list_(pa.int64())),
                 pa.array([k for k, _ in chunks], pa.int32()),
                 pa.array([c for _, c in chunks], pa.binary()),
             ],
@@ -141,8 +172,8 @@ def profiled(docs: DataFrame) -> DataFrame:
     return stored(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, schema), "shingles")
 
 
-def frequency_classes(profile: DataFrame) -> tuple[np.ndarray, float]:
-    """For each counter of the summed sketch a class from rare to frequent, and the mean length of a shingle's list.
+def frequency_classes(profile: DataFrame) -> np.ndarray:
+    """For each counter of the summed sketch a class from rare to frequent.
 
     The result has ``SKETCH`` bytes whatever the size of the input.
     """
@@ -160,32 +191,33 @@ def frequency_classes(profile: DataFrame) -> tuple[np.ndarray, float]:
     total = np.zeros(SKETCH, np.int64)
     for chunk, counts in chunks.mapInArrow(add, "chunk int, counts binary").collect():
         total[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(counts, np.int64)
-    tokens = int(total.sum())
-    squares = float((total.astype(float) ** 2).sum()) - tokens**2 / SKETCH  # without what falls together by chance
-    classes = np.log2(1 + total / (1 + tokens / SKETCH)) * 4
-    return np.minimum(classes, 63).astype(np.uint8), max(0.0, squares / max(1, tokens) - 1)
+    classes = np.log2(1 + total / (1 + int(total.sum()) / SKETCH)) * 4
+    return np.minimum(classes, 63).astype(np.uint8)
 
 
 def keyed(docs: DataFrame, classes: np.ndarray, boundary: int) -> DataFrame:
     """The keys of every document: pairs of first tokens for light sets, single ones for heavy sets.
 
     Sets just below the boundary can be similar to heavy ones and have both.
-    A task emits equal sets once.
+    A task emits equal sets once. ``rest`` is how many tokens of the set a similar one
+    can share at most if this key is the first that they share.
     """
-    schema = "key bigint, doc_id bigint, n bigint"
+    schema = "key bigint, doc_id bigint, n bigint, rest bigint"
 
-    def keys(own: np.ndarray) -> np.ndarray:
+    def keys(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = classes[own & np.uint64(SKETCH - 1)].astype(np.uint64) << _HASH_BITS | own >> np.uint64(64 - int(_HASH_BITS))
-        size, out = len(own), []
+        size, out, rest = len(own), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         first = own[np.argsort(order)[: first_tokens(size) + 1]]
         with np.errstate(over="ignore"):
             if size < boundary and size >= SHARED:
                 a, b = np.triu_indices(len(first), 1)
                 low, high = np.minimum(first[a], first[b]), np.maximum(first[a], first[b])
                 out.append((low * np.uint64(0x9E3779B97F4A7C15)) ^ (high * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1)))
+                rest.append(np.full(len(a), size))
             if OF * size >= SHARED * boundary:
                 out.append(first[: first_tokens(size)])
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+                rest.append(size - np.arange(len(out[-1])))
+        return np.concatenate(out), np.concatenate(rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -195,22 +227,23 @@ def keyed(docs: DataFrame, classes: np.ndarray, boundary: int) -> DataFrame:
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 if doc is not None and digest not in seen:
                     seen.add(digest)
-                    rows.append((doc, len(own), keys(own)))
-            lengths = [len(k) for _, _, k in rows]
-            flat = np.concatenate([k for _, _, k in rows]) if rows else np.zeros(0, np.uint64)
+                    rows.append((doc, len(own), *keys(own)))
+            lengths = [len(k) for _, _, k, _ in rows]
+            flat = np.concatenate([np.zeros(0, np.uint64), *(k for _, _, k, _ in rows)])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(flat.view(np.int64)),
-                    pa.array(np.repeat(np.array([d for d, _, _ in rows], np.int64), lengths)),
-                    pa.array(np.repeat(np.array([n for _, n, _ in rows], np.int64), lengths)),
+                    pa.array(np.repeat(np.array([d for d, _, _, _ in rows], np.int64), lengths)),
+                    pa.array(np.repeat(np.array([n for _, n, _, _ in rows], np.int64), lengths)),
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *(r for _, _, _, r in rows)])),
                 ],
-                ["key", "doc_id", "n"],
+                ["key", "doc_id", "n", "rest"],
             )
 
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, schema)
 
 
-def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, rest: np.ndarray) -> list[np.ndarray]:
     """Output columns for whole lists, sorted by key and size."""
     new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
     starts = np.flatnonzero(new)
@@ -227,11 +260,13 @@ def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
     left += [later - place[later], later - 1]  # the first of the list, and the one before
     right += [later, later]
     left, right = np.concatenate(left), np.concatenate(right)
-    return _rows(doc, n, left, right, member, key)
+    return _rows(key, doc, n, rest, left, right, member)
 
 
-def _rows(doc, n, left, right, member, key) -> list[np.ndarray]:
-    near = (OF * n[left] >= SHARED * n[right]) & (doc[left] != doc[right])
+def _rows(key, doc, n, rest, left, right, member) -> list[np.ndarray]:
+    """Output columns for the pairs ``left`` and ``right`` that can be similar, and for each ``member`` of a long list."""
+    enough = (OF + SHARED) * np.minimum(rest[left], rest[right]) >= SHARED * (n[left] + n[right])
+    near = enough & (OF * n[left] >= SHARED * n[right]) & (doc[left] != doc[right])
     low, high = np.minimum(doc[left], doc[right])[near], np.maximum(doc[left], doc[right])[near]
     pairs = np.unique(np.stack([low, high], 1), axis=0)
     none = np.zeros(len(member), np.int64)
@@ -251,7 +286,7 @@ def candidates(keys: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3  # of the list that may go on: all members, or two if it is long
+        held = [np.zeros(0, np.int64)] * 4  # of the list that may go on: all members, or two if it is long
         long = False
         for batch in batches:
             columns = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
@@ -260,8 +295,8 @@ def candidates(keys: DataFrame) -> DataFrame:
                 continue
             if long:  # the held members are written already; they only lead their list on
                 same = int(np.searchsorted(key != key[0], True)) if (key != key[0]).any() else len(key)
-                rest = np.arange(2, same)
-                own = _rows(columns[1], columns[2], np.concatenate([rest * 0, rest - 1]), np.concatenate([rest, rest]), rest, key)
+                new = np.arange(2, same)
+                own = _rows(*columns, np.concatenate([new * 0, new - 1]), np.concatenate([new, new]), new)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in own], names)
                 if same == len(key):
                     held = [np.array([c[0], c[-1]]) for c in columns]
@@ -282,7 +317,14 @@ def candidates(keys: DataFrame) -> DataFrame:
 
 
 def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that sizes and parities don't rule out."""
+    """The ``pairs`` (``a``, ``b``) that sizes and parities don't rule out.
+
+    Half of the parities rule out most pairs, so few are joined with all of them.
+    """
+    left = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), brief("bits").alias("brief_a"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), brief("bits").alias("brief_b"))
+    near = may_be_similar("n", "m", "brief_a", "brief_b", BRIEF_WORDS)
+    pairs = stored(pairs.join(left, "a").join(right, "b").filter(near).select("a", "b"), "possible-pairs")
     left = sets.selectExpr("doc_id a", "n_shingles n", "bits bits_a", "fine fine_a")
     right = sets.selectExpr("doc_id b", "n_shingles m", "bits bits_b", "fine fine_b")
     both = pairs.join(left, "a").join(right, "b").filter(may_be_similar("n", "m", "bits_a", "bits_b"))
@@ -347,12 +389,11 @@ def _between_components(found: DataFrame, known: DataFrame, sets: DataFrame, one
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     profile = profiled(docs)
-    classes, list_length = frequency_classes(profile)
-    sets = profile.filter("chunk is null").select("doc_id", "n_shingles", "digest", "bits", "fine")
+    sets = profile.filter("chunk is null").select("doc_id", "n_shingles", "digest", "bits", "fine", "counted")
     usable = sets.filter("n_shingles > 0 and doc_id is not null")
     firsts = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("b")), "equal-sets")
     equal = usable.join(firsts, "digest").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
-    found = candidates(keyed(docs, classes, light_below(list_length)))
+    found = candidates(keyed(docs, frequency_classes(profile), light_below(pairs_per_key(sets))))
     links = stored(equal.union(verified(docs, possible(found.filter("not listed").select("a", "b").distinct(), sets))), "links")
     known = stored(components(links), "components")
     # One list of each document joins most of what is still apart, which leaves few lists to pair in full.

@@ -67,6 +67,23 @@ def test_components_match_all_pairs(spark, seed):
     assert {tuple(r) for r in got} == plain_components(docs)
 
 
+@pytest.mark.parametrize("boundary", [4, 45, 150])
+def test_components_do_not_depend_on_the_boundary(spark, monkeypatch, boundary):
+    docs = made_up(random.Random(4))
+    monkeypatch.setattr(similarity_join, "light_below", lambda pairs: boundary)
+    got = similarity_join.near_duplicates(spark.createDataFrame([(*d, "clash") for d in docs], SCHEMA))
+    assert {tuple(r) for r in got.collect()} == plain_components(docs)
+
+
+def test_boundary_follows_the_lists(spark):
+    def boundary(lists, length):
+        rows = [(b"%d %d" % (i, j), [i]) for i in range(lists) for j in range(length)]
+        return similarity_join.light_below(similarity_join.pairs_per_key(spark.createDataFrame(rows, "digest binary, counted array<bigint>")))
+
+    sizes = [boundary(60, 1), boundary(60, 3), boundary(60, 8)]
+    assert sizes == sorted(set(sizes))
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = made_up(random.Random(3)) + [(7, "x y z x y z"), (7, "x y z x y z")]
     table = spark.createDataFrame([(*d, "clash") for d in docs], SCHEMA)
