@@ -316,6 +316,14 @@ def candidates(keys: DataFrame) -> DataFrame:
     return stored(ordered.mapInArrow(run, "a bigint, b bigint, key bigint, n bigint, listed boolean"), "candidates")
 
 
+def in_pairs(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``doc_id`` occurs in ``pairs``, so that the others' wide columns aren't shuffled."""
+    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "pair-documents")
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return table.join(wanted, "doc_id", "left_semi")
+
+
 def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that sizes and parities don't rule out.
 
@@ -325,6 +333,7 @@ def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     right = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), brief("bits").alias("brief_b"))
     near = may_be_similar("n", "m", "brief_a", "brief_b", BRIEF_WORDS)
     pairs = stored(pairs.join(left, "a").join(right, "b").filter(near).select("a", "b"), "possible-pairs")
+    sets = in_pairs(sets, pairs)
     left = sets.selectExpr("doc_id a", "n_shingles n", "bits bits_a", "fine fine_a")
     right = sets.selectExpr("doc_id b", "n_shingles m", "bits bits_b", "fine fine_b")
     both = pairs.join(left, "a").join(right, "b").filter(may_be_similar("n", "m", "bits_a", "bits_b"))
@@ -343,10 +352,7 @@ def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole texts are similar enough, by an exact count."""
     pairs = stored(pairs, "pairs")
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "pair-documents")
-    if wanted.count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).join(wanted, "doc_id", "left_semi")
+    texts = in_pairs(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]), pairs)
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
