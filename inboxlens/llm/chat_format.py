@@ -8,7 +8,9 @@ slices of that buffer.
 A mark inside a text gets one more backslash in front of it, which reading takes
 away again. Null texts and roles count as empty. Turns come in order of ``turn``,
 then role and text; rows without a ``conv_id`` form one conversation. Memory is
-bounded by the longest conversation, which is a single value of the result.
+bounded by the longest conversation, which is a single value of the result. Repeated
+rows are turns of their own, and an empty table gives no conversations. Only the four
+columns of turns are read, so others can't clash.
 """
 
 from __future__ import annotations

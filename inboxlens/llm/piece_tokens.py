@@ -10,7 +10,9 @@ No merge crosses two characters that no vocabulary piece holds side by side, so
 texts are cut there and each different part is encoded once.
 
 Null texts count as empty and have only the begin and end ids. Control strings
-such as ``<s>`` inside a text are ordinary characters.
+such as ``<s>`` inside a text are ordinary characters. Repeated rows are each encoded,
+and an empty table gives no rows. Other columns travel inside a struct, so none can
+clash. Memory is bounded by the longest text, whose ids are a single value of the result.
 """
 
 from __future__ import annotations

@@ -6,7 +6,10 @@ depends on ``FEATURES`` alone; the driver solves their sum (ridge regression).
 Isotonic calibration on binned raw scores makes the result a probability.
 
 Null texts count as empty and are scored like every other text. Labels of unknown
-documents and null labels are left out. Without labels every score is 0.5.
+documents and null labels are left out, and a document with several labels counts once
+for each. Without labels every score is 0.5. An empty table gives an empty result. Only
+``doc_id`` and ``text`` are read, so other columns can't clash, and texts are worked on
+in slices of bounded size.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ hold everywhere: a text needs ``MIN_WORDS`` words, and repeated eight-word
 windows may cover at most ``MAX_REPEATED_PERCENT`` percent of them.
 
 Null texts count as empty and fail the first rule. Null languages and sources
-form groups of their own. An empty table gives an empty result.
+form groups of their own. An empty table gives an empty result. Spark's sketches leave
+out values at random, so a verdict very close to a limit can differ between runs.
 """
 
 from __future__ import annotations
