@@ -3,19 +3,20 @@
 Two sets that are similar enough share tokens among their first few in any fixed
 order. The order here is rarest first, so those few are seldom shared by
 chance. Small sets are light: they are keyed by every pair of their first
-tokens, of which two similar sets share at least one. Large sets are heavy:
-each of their first tokens has an inverted list that is scanned. The boundary
-between the two is the size where the expected costs are equal, which depends on
-how many candidate pairs the lists of rare shingles give.
+tokens, of which two similar sets share at least one. Large sets are heavy: they
+are keyed by neighbours, two tokens with none of the set between them in the order.
+Similar sets differ in so few tokens that some neighbours are the same in both. Each key
+stands for two tokens, so however many documents there are, lists of equal keys hold
+hardly any that share a phrase by chance. The boundary between light and heavy is the
+size where the expected costs are equal, which depends on how many candidate pairs the
+lists of neighbours give.
 
 1. ``profiled`` reads every whole text once: set size, a digest that equal sets
    share, and counts of all shingles in a sketch of fixed size. For the costs it also
-   notes the shingles of a small slice of the hash range, whose lists are counted.
+   notes the neighbours in a small slice of the hash range, whose lists are counted.
 2. ``keyed`` reads the texts again and emits the keys.
 3. ``candidates`` scans the lists. A short list gives all its pairs. A long one
-   gives each member a link to its first one only, and its members are kept. A pair
-   whose shared token stands too late in one of the sets for enough others to follow
-   is left out: similar sets also meet at their first shared token.
+   gives each member a link to its first one only, and its members are kept.
 4. Candidates are verified on the whole texts, and components follow. Members of
    a kept list that are still in different components are then paired too, so
    no link between components is lost, while a group of thousands of copies
@@ -50,7 +51,7 @@ CHUNK = 1 << 12
 SHORT_LIST = 8
 # What a candidate pair costs, measured in emitted keys: about 100 bytes are shuffled for it, and 14 for a key.
 PAIR_COST = 7
-# Lists are counted for shingles with hashes below this, one in 256.
+# Lists are counted for neighbours with keys below this, one in 256.
 COUNTED_BELOW = np.uint64(1 << 56)
 # 64-bit words of parities that stand for a set, and how many of them remain for a first comparison.
 PARITY_WORDS = 16
@@ -59,6 +60,8 @@ BRIEF_WORDS = 8
 MAX_BROADCAST_IDS = 2_000_000
 # The order of a shingle has its frequency class above so many bits of its hash.
 _HASH_BITS = np.uint64(58)
+# Bits that keys do without, as each bit of them is shuffled.
+_SPARE_BITS = np.uint64(16)
 
 
 def first_tokens(size: int) -> int:
@@ -66,15 +69,33 @@ def first_tokens(size: int) -> int:
     return size - -(-SHARED * size // OF) + 1
 
 
+def first_neighbours(size: int) -> int:
+    """Among how many first tokens two similar sets have the same neighbours, for a set of ``size``.
+
+    Tokens that both sets have, but no equal neighbours, stand alone between tokens that only
+    one has. So before the first equal neighbours there are at most as many shared tokens as
+    different ones, and besides those the tokens that only this set has.
+    """
+    own = first_tokens(size) - 1
+    return min(size, own + (size - own) * (OF - SHARED) // SHARED + 2)
+
+
+def joined_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A key for each two tokens; (a, b) and (b, a) have different ones."""
+    with np.errstate(over="ignore"):
+        key = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (b * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1))
+        return (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def light_below(pairs_per_key: float) -> int:
-    """The smallest set size for which inverted lists cost less than pairs of tokens.
+    """The smallest set size for which neighbours cost less than all pairs of first tokens.
 
     ``pairs_per_key`` is the mean number of candidate pairs that an entry in a list of
-    a rare shingle leads to. Pairs of tokens are hardly ever shared by chance.
+    neighbours leads to.
     """
     scan = 1 + PAIR_COST * pairs_per_key
     size = SHARED
-    while math.comb(first_tokens(size) + 1, 2) <= scan * first_tokens(size) + 1:
+    while math.comb(first_tokens(size) + 1, 2) <= scan * (first_neighbours(size) - 1):
         size += 1
     return size
 
@@ -82,12 +103,12 @@ def light_below(pairs_per_key: float) -> int:
 def pairs_per_key(sets: DataFrame) -> float:
     """The mean number of candidate pairs for each entry in the lists that heavy sets would use.
 
-    These are the lists of the rarest shingles, as many as first tokens are in a set.
+    These are the shortest lists, as many as a set has neighbours among its first tokens.
     """
-    entries = sets.select("digest", F.explode("counted").alias("shingle")).distinct()
+    entries = sets.select("digest", F.explode("counted").alias("neighbours")).distinct()
     length = F.least("count", F.lit(SHORT_LIST + 1)).alias("length")
-    lists = entries.groupBy("shingle").count().groupBy(length).agg(F.sum("count").alias("entries")).collect()
-    wanted = sum(row.entries for row in lists) * (OF - SHARED) / OF
+    lists = entries.groupBy("neighbours").count().groupBy(length).agg(F.sum("count").alias("entries")).collect()
+    wanted = sum(row.entries for row in lists) * 2 * (OF - SHARED) / OF
     left, pairs = wanted, 0.0
     for row in sorted(lists):
         used = min(left, row.entries)
@@ -132,6 +153,10 @@ def profiled(docs: DataFrame) -> DataFrame:
     """Two kinds of rows: one for each document, and the tasks' chunks of the shingle sketch."""
     schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, fine binary, counted array<bigint>, chunk int, counts binary"
 
+    def counted(own: np.ndarray) -> np.ndarray:
+        keys = joined_keys(own[1:], own[:-1])
+        return keys[keys < COUNTED_BELOW].view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(SKETCH, np.uint32)
         for batch in (p for b in batches for p in pieces(b)):
@@ -145,7 +170,7 @@ def profiled(docs: DataFrame) -> DataFrame:
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array([parity_bits(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     pa.array([fine_parities(s) for s in sets], pa.binary()),
-                    pa.array([s[: np.searchsorted(s, COUNTED_BELOW)].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([counted(s) for s in sets], pa.list_(pa.int64())),
                     none.cast(pa.int32()),
                     none.cast(pa.binary()),
                 ],
@@ -196,28 +221,23 @@ def frequency_classes(profile: DataFrame) -> np.ndarray:
 
 
 def keyed(docs: DataFrame, classes: np.ndarray, boundary: int) -> DataFrame:
-    """The keys of every document: pairs of first tokens for light sets, single ones for heavy sets.
+    """The keys of every document: all pairs of first tokens for light sets, neighbours for heavy sets.
 
     Sets just below the boundary can be similar to heavy ones and have both.
-    A task emits equal sets once. ``rest`` is how many tokens of the set a similar one
-    can share at most if this key is the first that they share.
+    A task emits equal sets once.
     """
-    schema = "key bigint, doc_id bigint, n bigint, rest bigint"
+    schema = "key bigint, doc_id bigint, n bigint"
 
-    def keys(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def keys(own: np.ndarray) -> np.ndarray:
         order = classes[own & np.uint64(SKETCH - 1)].astype(np.uint64) << _HASH_BITS | own >> np.uint64(64 - int(_HASH_BITS))
-        size, out, rest = len(own), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        first = own[np.argsort(order)[: first_tokens(size) + 1]]
-        with np.errstate(over="ignore"):
-            if size < boundary and size >= SHARED:
-                a, b = np.triu_indices(len(first), 1)
-                low, high = np.minimum(first[a], first[b]), np.maximum(first[a], first[b])
-                out.append((low * np.uint64(0x9E3779B97F4A7C15)) ^ (high * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1)))
-                rest.append(np.full(len(a), size))
-            if OF * size >= SHARED * boundary:
-                out.append(first[: first_tokens(size)])
-                rest.append(size - np.arange(len(out[-1])))
-        return np.concatenate(out), np.concatenate(rest)
+        size, out = len(own), [np.zeros(0, np.uint64)]
+        first = own[np.argsort(order)[: first_neighbours(size)]]
+        if size < boundary and size >= SHARED:
+            a, b = np.triu_indices(min(size, first_tokens(size) + 1), 1)
+            out.append(joined_keys(first[a], first[b]))
+        if OF * size >= SHARED * boundary:
+            out.append(joined_keys(first[1:], first[:-1]))
+        return np.concatenate(out) >> _SPARE_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -227,23 +247,22 @@ def keyed(docs: DataFrame, classes: np.ndarray, boundary: int) -> DataFrame:
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 if doc is not None and digest not in seen:
                     seen.add(digest)
-                    rows.append((doc, len(own), *keys(own)))
-            lengths = [len(k) for _, _, k, _ in rows]
-            flat = np.concatenate([np.zeros(0, np.uint64), *(k for _, _, k, _ in rows)])
+                    rows.append((doc, len(own), keys(own)))
+            lengths = [len(k) for _, _, k in rows]
+            flat = np.concatenate([np.zeros(0, np.uint64), *(k for _, _, k in rows)])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(flat.view(np.int64)),
-                    pa.array(np.repeat(np.array([d for d, _, _, _ in rows], np.int64), lengths)),
-                    pa.array(np.repeat(np.array([n for _, n, _, _ in rows], np.int64), lengths)),
-                    pa.array(np.concatenate([np.zeros(0, np.int64), *(r for _, _, _, r in rows)])),
+                    pa.array(np.repeat(np.array([d for d, _, _ in rows], np.int64), lengths)),
+                    pa.array(np.repeat(np.array([n for _, n, _ in rows], np.int64), lengths)),
                 ],
-                ["key", "doc_id", "n", "rest"],
+                ["key", "doc_id", "n"],
             )
 
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, schema)
 
 
-def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, rest: np.ndarray) -> list[np.ndarray]:
+def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
     """Output columns for whole lists, sorted by key and size."""
     new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
     starts = np.flatnonzero(new)
@@ -260,13 +279,12 @@ def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, rest: np.ndarray) ->
     left += [later - place[later], later - 1]  # the first of the list, and the one before
     right += [later, later]
     left, right = np.concatenate(left), np.concatenate(right)
-    return _rows(key, doc, n, rest, left, right, member)
+    return _rows(key, doc, n, left, right, member)
 
 
-def _rows(key, doc, n, rest, left, right, member) -> list[np.ndarray]:
+def _rows(key, doc, n, left, right, member) -> list[np.ndarray]:
     """Output columns for the pairs ``left`` and ``right`` that can be similar, and for each ``member`` of a long list."""
-    enough = (OF + SHARED) * np.minimum(rest[left], rest[right]) >= SHARED * (n[left] + n[right])
-    near = enough & (OF * n[left] >= SHARED * n[right]) & (doc[left] != doc[right])
+    near = (OF * n[left] >= SHARED * n[right]) & (doc[left] != doc[right])
     low, high = np.minimum(doc[left], doc[right])[near], np.maximum(doc[left], doc[right])[near]
     pairs = np.unique(np.stack([low, high], 1), axis=0)
     none = np.zeros(len(member), np.int64)
@@ -286,7 +304,7 @@ def candidates(keys: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4  # of the list that may go on: all members, or two if it is long
+        held = [np.zeros(0, np.int64)] * 3  # of the list that may go on: all members, or two if it is long
         long = False
         for batch in batches:
             columns = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]

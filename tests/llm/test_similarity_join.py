@@ -106,3 +106,32 @@ def test_fine_parities_never_rule_out_similar_sets():
             x, y = similarity_join.fine_parities(own), similarity_join.fine_parities(other)
             if x and y:
                 assert similarity_join.parts_apart(x, y) <= len(np.setxor1d(own, other))
+
+
+def test_phrases_shared_by_chance_give_no_candidates(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    phrases = [" ".join(word() for _ in range(5)) for _ in range(12)]
+    # Made-up texts of their own words, each with six of twelve phrases.
+    docs = [(i, " ".join(" ".join([p, *(word() for _ in range(8))]) for p in rng.sample(phrases, 6)), "clash") for i in range(60)]
+    classes = np.zeros(similarity_join.SKETCH, np.uint8)  # as when all counters are equally full
+    keys = similarity_join.keyed(spark.createDataFrame(docs, SCHEMA), classes, 4)
+    assert similarity_join.candidates(keys).count() == 0
+
+
+def test_similar_sets_have_equal_neighbours_among_their_first_tokens():
+    def neighbours(own):
+        first = own[: similarity_join.first_neighbours(len(own))]
+        return set(zip(first, first[1:]))
+
+    rng = random.Random(7)
+    compared = 0
+    for _ in range(20_000):
+        union = range(rng.randrange(4, 60))
+        crowded = union[: rng.choice([len(union), len(union) // 2, len(union) // 3]) or 1]  # differences come early
+        gone = {k: rng.random() < 0.5 for k in rng.sample(crowded, min(len(crowded), rng.randint(1, max(1, len(union) // 5))))}
+        x, y = [k for k in union if gone.get(k) is not True], [k for k in union if gone.get(k) is not False]
+        if 5 * (len(union) - len(gone)) >= 4 * len(union):
+            compared += 1
+            assert neighbours(x) & neighbours(y)
+    assert compared > 10_000
