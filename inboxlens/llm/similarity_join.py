@@ -342,15 +342,17 @@ def in_pairs(table: DataFrame, pairs: DataFrame) -> DataFrame:
     return table.join(wanted, "doc_id", "left_semi")
 
 
-def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that sizes and parities don't rule out.
-
-    Half of the parities rule out most pairs, so few are joined with all of them.
-    """
+def briefly_possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that sizes and half of the parities don't rule out, which are few of them."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), brief("bits").alias("brief_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), brief("bits").alias("brief_b"))
     near = may_be_similar("n", "m", "brief_a", "brief_b", BRIEF_WORDS)
-    pairs = stored(pairs.join(left, "a").join(right, "b").filter(near).select("a", "b"), "possible-pairs")
+    return pairs.join(left, "a").join(right, "b").filter(near).select("a", "b")
+
+
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that sizes and all parities don't rule out."""
+    pairs = stored(pairs, "possible-pairs")
     sets = in_pairs(sets, pairs)
     left = sets.selectExpr("doc_id a", "n_shingles n", "bits bits_a", "fine fine_a")
     right = sets.selectExpr("doc_id b", "n_shingles m", "bits bits_b", "fine fine_b")
@@ -418,7 +420,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("b")), "equal-sets")
     equal = usable.join(firsts, "digest").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
     found = candidates(keyed(docs, frequency_classes(profile), light_below(pairs_per_key(sets))))
-    links = stored(equal.union(verified(docs, possible(found.filter("not listed").select("a", "b").distinct(), sets))), "links")
+    near = briefly_possible(found.filter("not listed").select("a", "b").distinct(), sets)
+    links = stored(equal.union(verified(docs, possible(near, sets))), "links")
     known = stored(components(links), "components")
     # One list of each document joins most of what is still apart, which leaves few lists to pair in full.
     for one_list in (True, False):
