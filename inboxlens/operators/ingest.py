@@ -32,7 +32,11 @@ def split_known(events: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataF
 def clean_events(known: DataFrame) -> DataFrame:
     """First copies of known events with blank dimensions and the month column."""
     cols = [f.name for f in METRIC_EVENTS.fields]
-    first = first_copies(known.select(*cols), cols)
+    return clean_rows(first_copies(known.select(*cols), cols))
+
+
+def clean_rows(first: DataFrame) -> DataFrame:
+    """First copies as rows of the clean table: with blank dimensions and the month column."""
     first = with_blank_dimensions(first)
     first = first.withColumn("month", month_start(F.col("occurred_at")))
     return first.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_EVENTS.fields])

@@ -3,14 +3,14 @@
 The feed is a folder of Parquet files in arrival (``ingested_at``) order, read
 with Structured Streaming. Each micro-batch is processed with ``foreachBatch``:
 
-1. rows with an unknown ``metric_id`` go to the quarantine table;
-2. of the remaining rows the first copy of each event is kept;
-3. events already in the clean table are dropped (an anti-join restricted to
-   the batch's ``event_id`` range, so Parquet statistics skip unrelated files);
-4. the new events are appended, partitioned by month and sorted by
-   ``event_id`` within each file (so step 3 of later batches skips most files).
-
-Step 3 also makes a replayed micro-batch (after a crash between writing and
+1. one shuffle finds the first copy of each event, and marks events that are
+   already in the clean table (looked for in the batch's ``event_id`` range, so
+   Parquet statistics skip unrelated files);
+2. rows with an unknown ``metric_id`` go to the quarantine table;
+3. the new events are appended, partitioned by month and sorted by
+   ``event_id`` within each file (so step 1 of later batches skips most files).
+
+The marks also make a replayed micro-batch (after a crash between writing and
 committing progress) a no-op, so together with the checkpointed source offsets
 every event lands exactly once. Because the feed is in arrival order, the
 first copy of an event always arrives in the earliest batch that holds it.
@@ -24,12 +24,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from inboxlens.operators.events import first_copies
-from inboxlens.operators.ingest import clean_events, split_known
+from inboxlens.operators.catalog import catalog_ids
+from inboxlens.operators.ingest import clean_rows, split_known
 from inboxlens.schemas import CLEAN_EVENTS, METRIC_EVENTS, QUARANTINE
 from inboxlens.sources.versioned import path_exists
 
@@ -53,16 +53,38 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     return spark.read.schema(CLEAN_EVENTS).parquet(clean_path)
 
 
-def _not_yet_stored(spark: SparkSession, rows: DataFrame, path: str, schema, keys: list[str]) -> DataFrame:
-    """Rows of ``rows`` whose ``keys`` are not in the table at ``path`` yet."""
-    if not path_exists(spark, path):
-        return rows
-    bounds = rows.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return rows
-    stored = spark.read.schema(schema).parquet(path).select(*keys)
-    stored = stored.where(F.col("event_id").between(bounds["lo"], bounds["hi"]))
-    return rows.join(stored, keys, "left_anti")
+def id_range(rows: DataFrame) -> tuple[int, int] | None:
+    """The smallest and largest ``event_id`` of ``rows``; None where no row has one."""
+    lowest, highest = rows.agg(F.min("event_id"), F.max("event_id")).first()
+    return None if lowest is None else (lowest, highest)
+
+
+def _stored(spark: SparkSession, path: str, schema, keys: list[str], ids: tuple[int, int] | None) -> DataFrame | None:
+    """The ``keys`` in the table at ``path`` with an ``event_id`` in the range ``ids``; None where there can't be any."""
+    if ids is None or not path_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path).select(*keys).where(F.col("event_id").between(*ids))
+
+
+def first_arrivals(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Of each event the first copy (``is_first``) and the first one of a known type (``is_clean``), mostly the same row.
+
+    Both are found in one shuffle of the batch. The order of copies is that of
+    :func:`inboxlens.operators.events.first_copies`.
+    """
+    columns = [f.name for f in METRIC_EVENTS.fields]
+    ids = catalog_ids(catalog).select("metric_id", F.lit(1).alias("known"))
+    rows = batch.select(*columns).join(ids, "metric_id", "left")
+    others = [F.col(c).asc_nulls_first() for c in columns if c not in ("event_id", "ingested_at")]
+    copies = Window.partitionBy("event_id").orderBy(F.col("ingested_at").asc_nulls_first(), *others)
+    ranked = rows.withColumns(
+        {
+            "is_first": F.row_number().over(copies) == 1,
+            "is_clean": F.col("known").isNotNull()
+            & (F.count("known").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)) == 1),
+        }
+    )
+    return ranked.where("is_first or is_clean").select(*columns, "is_first", "is_clean")
 
 
 class CleanEventWriter:
@@ -82,32 +104,33 @@ class CleanEventWriter:
         self.month_hooks = month_hooks or []
         self.event_hooks = event_hooks or []
 
-    def _new_events(self, batch: DataFrame) -> DataFrame:
-        """First copies of the batch's events that are neither stored nor set aside yet."""
-        first = first_copies(batch, ["event_id", "metric_id", "profile_id", "occurred_at", "value"])
-        for path, schema in ((self.clean_path, CLEAN_EVENTS), (self.quarantine_path, QUARANTINE)):
-            first = _not_yet_stored(batch.sparkSession, first, path, schema, ["event_id"])
-        return first
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for hook in self.event_hooks:
-            hook(self._new_events(batch), batch_id)
-        known, unknown = split_known(batch, self.catalog)
-        bad = unknown.select(*[f.name for f in QUARANTINE.fields]).dropDuplicates(["event_id", "ingested_at"])
-        bad = _not_yet_stored(spark, bad, self.quarantine_path, QUARANTINE, ["event_id", "ingested_at"])
-        bad.write.mode("append").parquet(self.quarantine_path)
-
+        ids = id_range(batch)
+        first = first_arrivals(batch, self.catalog)
+        stored = _stored(spark, self.clean_path, CLEAN_EVENTS, ["event_id"], ids)
+        if stored is None:
+            first = first.withColumn("stored", F.lit(False))
+        else:
+            marked = stored.distinct().withColumn("stored", F.lit(True))
+            first = first.join(marked, "event_id", "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
         # The batch's first copies feed several actions; they are kept in executor memory
         # (spilling to disk) for the length of this batch only.
-        first = clean_events(known).persist()
+        first = first.persist()
         try:
-            months = [r["month"] for r in first.select("month").distinct().collect()]
-            fresh = _not_yet_stored(spark, first, self.clean_path, CLEAN_EVENTS, ["event_id"])
-            # No extra shuffle: each task writes the months it holds, sorted by event_id.
-            fresh.sortWithinPartitions("month", "event_id").write.mode("append").partitionBy("month").parquet(
-                self.clean_path
-            )
+            new = first.where("is_first and not stored")
+            quarantined = _stored(spark, self.quarantine_path, QUARANTINE, ["event_id"], ids)
+            if quarantined is not None:
+                new = new.join(quarantined, "event_id", "left_anti")
+            for hook in self.event_hooks:
+                hook(new.select("event_id", "metric_id", "profile_id", "occurred_at", "value"), batch_id)
+            self._set_aside(batch, ids)
+            known = first.where("is_clean")
+            months = [r["month"] for r in clean_rows(known).select("month").distinct().collect()]
+            # Dealt out by month, so that the number of files, which later batches read again,
+            # follows the size of the data and not the number of tasks.
+            fresh = clean_rows(known.where("not stored")).hint("rebalance", "month")
+            fresh.sortWithinPartitions("month", "event_id").write.mode("append").partitionBy("month").parquet(self.clean_path)
         finally:
             first.unpersist()
         if months:
@@ -115,6 +138,16 @@ class CleanEventWriter:
             for hook in self.month_hooks:
                 hook(clean, months, batch_id)
 
+    def _set_aside(self, batch: DataFrame, ids: tuple[int, int] | None) -> None:
+        """Append the batch's rows of unknown types to the quarantine table, each once."""
+        keys = ["event_id", "ingested_at"]
+        _, unknown = split_known(batch, self.catalog)
+        bad = unknown.select(*[f.name for f in QUARANTINE.fields]).dropDuplicates(keys)
+        stored = _stored(batch.sparkSession, self.quarantine_path, QUARANTINE, keys, ids)
+        if stored is not None:
+            bad = bad.join(stored, keys, "left_anti")
+        bad.write.mode("append").parquet(self.quarantine_path)
+
 
 def start_ingest(
     spark: SparkSession,

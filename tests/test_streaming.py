@@ -39,3 +39,23 @@ def test_first_copy_wins_and_replays_add_nothing(spark):
     assert [r["event_id"] for r in quarantined] == [3]
     got = {(r["metric_id"], r["n"], r["people"]) for r in cells.result(spark).collect()}
     assert got == {("rcv", 3, 2), ("zzz", 1, 1)}
+
+
+def test_known_copy_is_stored_when_an_unknown_one_came_first(spark):
+    catalog = spark.createDataFrame([("rcv", "Received Email", None, T, None, 1)], METRIC_CATALOG)
+    base = fresh_folder(spark, "stream-test")
+    cells = MonthlyCells(os.path.join(base, "cells"))
+    writer = CleanEventWriter(catalog, os.path.join(base, "clean"), os.path.join(base, "quarantine"), event_hooks=[cells])
+    writer(events(spark, [(1, "zzz", 7, 2, 2, "a"), (1, "rcv", 7, 2, 3, "b"), (1, "rcv", 7, 2, 4, "c")]), 0)
+    assert [r["message_id"] for r in read_clean(spark, os.path.join(base, "clean")).collect()] == ["b"]
+    assert [(r["metric_id"], r["n"]) for r in cells.result(spark).collect()] == [("zzz", 1)]
+
+
+def test_a_batch_writes_files_by_size_and_not_by_task(spark, tmp_path):
+    catalog = spark.createDataFrame([("rcv", "Received Email", None, T, None, 1)], METRIC_CATALOG)
+    writer = CleanEventWriter(catalog, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    rows = [(i, "rcv", i, 2, 3, "a") for i in range(200)]
+    writer(events(spark, rows), 0)
+    writer(events(spark, [(i + 100, *row) for i, *row in rows]), 1)
+    assert read_clean(spark, str(tmp_path / "clean")).count() == 300
+    assert len(list((tmp_path / "clean").glob("month=*/*.parquet"))) == 2
