@@ -66,7 +66,9 @@ class MonthlyCells:
     def result(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.log_path):
             return spark.createDataFrame([], "metric_id string, month date, n bigint, people bigint, total decimal(18,2)")
-        runs = spark.read.parquet(self.log_path).groupBy("batch_id", "metric_id", "month", "profile_id")
+        # One shuffle brings the rows of a person and cell together for both sums.
+        log = spark.read.parquet(self.log_path).repartition("metric_id", "month", "profile_id")
+        runs = log.groupBy("batch_id", "metric_id", "month", "profile_id")
         once = runs.agg(F.max_by("total", "n").alias("total"), F.max("n").alias("n"))
         people = once.groupBy("metric_id", "month", "profile_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         return people.groupBy("metric_id", "month").agg(

@@ -59,3 +59,12 @@ def test_a_batch_writes_files_by_size_and_not_by_task(spark, tmp_path):
     writer(events(spark, [(i + 100, *row) for i, *row in rows]), 1)
     assert read_clean(spark, str(tmp_path / "clean")).count() == 300
     assert len(list((tmp_path / "clean").glob("month=*/*.parquet"))) == 2
+
+
+def test_monthly_cells_are_added_up_in_two_shuffles(spark, tmp_path):
+    cells = MonthlyCells(str(tmp_path / "cells"))
+    cells(events(spark, [(1, "rcv", 7, 2, 2, "a"), (2, "rcv", None, 2, 2, "a")]), 0)
+    cells(events(spark, [(3, "rcv", 7, 3, 3, "a")]), 1)
+    result = cells.result(spark)
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert [(r["n"], r["people"], r["total"]) for r in result.collect()] == [(3, 1, 3)]
