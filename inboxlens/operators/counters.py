@@ -60,19 +60,16 @@ COUNTED_TYPES = {
 CELL_DIMENSIONS = ["message_id", "attributed_message_id", "attributed_flow_id", "bounce_type"]
 
 
-def counter_cells(
+def counted_events(
     events: DataFrame,
     catalog: DataFrame,
     config: ReportConfig,
     deduplicated: bool = False,
-    approximate: bool = False,
     names: list[str] | None = None,
 ) -> DataFrame:
-    """Cells of the nine event types (or those in ``names``), each grouped by the dimensions its counters use.
+    """The period's events of the nine types (or those in ``names``) with the dimensions that their counters use.
 
-    Output: ``metric_id, name, dim1, dim2, month, n, people, total``. With
-    ``approximate=True`` ``people`` is a HyperLogLog++ estimate computed in one
-    aggregation step.
+    Output: ``metric_id, name, dim1, dim2, month, profile_id, value``.
     """
     nm = config.names
     names = nm.event_counter_names() if names is None else names
@@ -91,7 +88,24 @@ def counter_cells(
     if nm.placed_order in names:
         dim2 = F.when(F.col("name") == nm.placed_order, F.col("attributed_flow_id")).otherwise(dim2)
     shaped = ev.select("metric_id", "name", dim1.alias("dim1"), dim2.alias("dim2"), "month", "profile_id", "value")
-    shaped = shaped.where(~(F.col("name").isin(nm.viewed_product, nm.active_on_site) & (F.col("dim1") == "")))
+    return shaped.where(~(F.col("name").isin(nm.viewed_product, nm.active_on_site) & (F.col("dim1") == "")))
+
+
+def counter_cells(
+    events: DataFrame,
+    catalog: DataFrame,
+    config: ReportConfig,
+    deduplicated: bool = False,
+    approximate: bool = False,
+    names: list[str] | None = None,
+) -> DataFrame:
+    """Cells of the nine event types (or those in ``names``), each grouped by the dimensions its counters use.
+
+    Output: ``metric_id, name, dim1, dim2, month, n, people, total``. With
+    ``approximate=True`` ``people`` is a HyperLogLog++ estimate computed in one
+    aggregation step.
+    """
+    shaped = counted_events(events, catalog, config, deduplicated, names)
     if approximate:
         return approx_cells(shaped, ["dim1", "dim2"])
     return cells(shaped, ["dim1", "dim2"])

@@ -87,7 +87,11 @@ def written_once(df: DataFrame, label: str) -> DataFrame:
     For a result that a job uses several times: Spark would otherwise compute it
     for each use, and again after losing executors.
     """
-    path = fresh_folder(df.sparkSession, label)
+    return written_to(df, fresh_folder(df.sparkSession, label))
+
+
+def written_to(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

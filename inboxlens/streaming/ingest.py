@@ -3,25 +3,29 @@
 The feed is a folder of Parquet files in arrival (``ingested_at``) order, read
 with Structured Streaming. Each micro-batch is processed with ``foreachBatch``:
 
-1. one shuffle finds the first copy of each event, and marks events that are
-   already in the clean table (looked for in the batch's ``event_id`` range, so
+1. a shuffle of ids alone finds the events that the batch holds more than once
+   or that are already stored (looked for in the batch's ``event_id`` range, so
    Parquet statistics skip unrelated files);
-2. rows with an unknown ``metric_id`` go to the quarantine table;
-3. the new events are appended, partitioned by month and sorted by
+2. only the rows of those events are compared to find first copies; every other
+   row is one already, and is read straight from the feed where it is needed;
+3. rows with an unknown ``metric_id`` go to the quarantine table;
+4. the new events are appended, partitioned by month and sorted by
    ``event_id`` within each file (so step 1 of later batches skips most files).
 
-The marks also make a replayed micro-batch (after a crash between writing and
-committing progress) a no-op, so together with the checkpointed source offsets
-every event lands exactly once. Because the feed is in arrival order, the
-first copy of an event always arrives in the earliest batch that holds it.
+Looking for stored events also makes a replayed micro-batch (after a crash
+between writing and committing progress) a no-op, so together with the
+checkpointed source offsets every event lands exactly once. Because the feed is
+in arrival order, the first copy of an event always arrives in the earliest
+batch that holds it.
 
 Before anything is stored, the batch's new events of all types, also unknown
-ones, go to the event hooks; afterwards the months it touched go to the month
-hooks, which recompute those months whole (see :mod:`inboxlens.streaming.cells`).
+ones, go to the event hooks, and the rows about to be added to the clean table
+go to the clean hooks (see :mod:`inboxlens.streaming.cells`).
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,10 +35,10 @@ from pyspark.sql.streaming import StreamingQuery
 from inboxlens.operators.catalog import catalog_ids
 from inboxlens.operators.ingest import clean_rows, split_known
 from inboxlens.schemas import CLEAN_EVENTS, METRIC_EVENTS, QUARANTINE
-from inboxlens.sources.versioned import path_exists
+from inboxlens.sources.versioned import fresh_folder, path_exists, remove_own_path, written_to
 
-MonthHook = Callable[[DataFrame, list, int], None]
-EventHook = Callable[[DataFrame, int], None]
+BatchHook = Callable[[DataFrame, int], None]
+EVENT_FIELDS = [f.name for f in METRIC_EVENTS.fields]
 
 
 def event_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,25 +70,39 @@ def _stored(spark: SparkSession, path: str, schema, keys: list[str], ids: tuple[
     return spark.read.schema(schema).parquet(path).select(*keys).where(F.col("event_id").between(*ids))
 
 
-def first_arrivals(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+def repeated_ids(batch: DataFrame, clean: DataFrame | None, quarantined: DataFrame | None) -> DataFrame:
+    """The batch's ``event_id`` values that need a comparison: held more than once, or in a table already.
+
+    ``stored`` and ``set_aside`` tell whether the clean table and the quarantine hold the event.
+    """
+    no, yes = F.lit(False), F.lit(True)
+    seen = batch.select("event_id", F.lit(1).alias("copies"), no.alias("stored"), no.alias("set_aside"))
+    if clean is not None:
+        seen = seen.union(clean.select("event_id", F.lit(0), yes, no))
+    if quarantined is not None:
+        seen = seen.union(quarantined.select("event_id", F.lit(0), no, yes))
+    ids = seen.groupBy("event_id").agg(
+        F.sum("copies").alias("copies"), F.max("stored").alias("stored"), F.max("set_aside").alias("set_aside")
+    )
+    return ids.where("copies > 1 or (copies = 1 and (stored or set_aside))").drop("copies")
+
+
+def first_arrivals(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Of each event the first copy (``is_first``) and the first one of a known type (``is_clean``), mostly the same row.
 
-    Both are found in one shuffle of the batch. The order of copies is that of
-    :func:`inboxlens.operators.events.first_copies`.
+    The order of copies is that of :func:`inboxlens.operators.events.first_copies`.
     """
-    columns = [f.name for f in METRIC_EVENTS.fields]
-    ids = catalog_ids(catalog).select("metric_id", F.lit(1).alias("known"))
-    rows = batch.select(*columns).join(ids, "metric_id", "left")
-    others = [F.col(c).asc_nulls_first() for c in columns if c not in ("event_id", "ingested_at")]
+    ids = catalog_ids(catalog).select("metric_id", F.lit(True).alias("known"))
+    others = [F.col(c).asc_nulls_first() for c in EVENT_FIELDS if c not in ("event_id", "ingested_at")]
     copies = Window.partitionBy("event_id").orderBy(F.col("ingested_at").asc_nulls_first(), *others)
-    ranked = rows.withColumns(
+    known_so_far = F.count_if("known").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = rows.join(ids, "metric_id", "left").withColumns(
         {
             "is_first": F.row_number().over(copies) == 1,
-            "is_clean": F.col("known").isNotNull()
-            & (F.count("known").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)) == 1),
+            "is_clean": F.col("known").isNotNull() & (known_so_far == 1),
         }
     )
-    return ranked.where("is_first or is_clean").select(*columns, "is_first", "is_clean")
+    return ranked.where("is_first or is_clean").drop("known")
 
 
 class CleanEventWriter:
@@ -95,48 +113,55 @@ class CleanEventWriter:
         catalog: DataFrame,
         clean_path: str,
         quarantine_path: str,
-        month_hooks: list[MonthHook] | None = None,
-        event_hooks: list[EventHook] | None = None,
+        clean_hooks: list[BatchHook] | None = None,
+        event_hooks: list[BatchHook] | None = None,
     ):
         self.catalog = catalog
         self.clean_path = clean_path
         self.quarantine_path = quarantine_path
-        self.month_hooks = month_hooks or []
+        self.clean_hooks = clean_hooks or []
         self.event_hooks = event_hooks or []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        folder = fresh_folder(batch.sparkSession, "event-batch")
+        try:
+            self._process(batch, batch_id, folder)
+        finally:
+            remove_own_path(batch.sparkSession, folder)
+
+    def _process(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        """Store the batch; ``folder`` holds its repeated events meanwhile."""
         spark = batch.sparkSession
         ids = id_range(batch)
-        first = first_arrivals(batch, self.catalog)
         stored = _stored(spark, self.clean_path, CLEAN_EVENTS, ["event_id"], ids)
-        if stored is None:
-            first = first.withColumn("stored", F.lit(False))
-        else:
-            marked = stored.distinct().withColumn("stored", F.lit(True))
-            first = first.join(marked, "event_id", "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
-        # The batch's first copies feed several actions; they are kept in executor memory
-        # (spilling to disk) for the length of this batch only.
-        first = first.persist()
-        try:
-            new = first.where("is_first and not stored")
-            quarantined = _stored(spark, self.quarantine_path, QUARANTINE, ["event_id"], ids)
-            if quarantined is not None:
-                new = new.join(quarantined, "event_id", "left_anti")
-            for hook in self.event_hooks:
-                hook(new.select("event_id", "metric_id", "profile_id", "occurred_at", "value"), batch_id)
-            self._set_aside(batch, ids)
-            known = first.where("is_clean")
-            months = [r["month"] for r in clean_rows(known).select("month").distinct().collect()]
-            # Dealt out by month, so that the number of files, which later batches read again,
-            # follows the size of the data and not the number of tasks.
-            fresh = clean_rows(known.where("not stored")).hint("rebalance", "month")
-            fresh.sortWithinPartitions("month", "event_id").write.mode("append").partitionBy("month").parquet(self.clean_path)
-        finally:
-            first.unpersist()
-        if months:
-            clean = read_clean(spark, self.clean_path)
-            for hook in self.month_hooks:
-                hook(clean, months, batch_id)
+        set_aside = _stored(spark, self.quarantine_path, QUARANTINE, ["event_id"], ids)
+        # Both are mostly small next to the batch. They are written, so that Spark knows their
+        # size when it joins them and computes them once.
+        repeated = written_to(repeated_ids(batch, stored, set_aside), os.path.join(folder, "ids"))
+        compared = written_to(self._compared(batch, repeated), os.path.join(folder, "events"))
+        # Every other row is the only copy of its event, and so the first.
+        single = batch.where("event_id is not null").join(repeated, "event_id", "left_anti")
+        new = single.select(*EVENT_FIELDS).union(
+            compared.where("is_first and not stored and not set_aside").select(*EVENT_FIELDS)
+        )
+        for hook in self.event_hooks:
+            hook(new.select("event_id", "metric_id", "profile_id", "occurred_at", "value"), batch_id)
+        known, _ = split_known(single, self.catalog)
+        fresh = clean_rows(
+            known.select(*EVENT_FIELDS).union(compared.where("is_clean and not stored").select(*EVENT_FIELDS))
+        )
+        for hook in self.clean_hooks:
+            hook(fresh, batch_id)
+        self._set_aside(batch, ids)
+        # Dealt out by month, so that the number of files, which later batches read again,
+        # follows the size of the data and not the number of tasks.
+        by_month = fresh.hint("rebalance", "month").sortWithinPartitions("month", "event_id")
+        by_month.write.mode("append").partitionBy("month").parquet(self.clean_path)
+
+    def _compared(self, batch: DataFrame, repeated: DataFrame) -> DataFrame:
+        """First copies of the events in ``repeated``, and of the rows without an id, which count as one event."""
+        rows = batch.join(repeated, "event_id", "left").where("event_id is null or stored is not null")
+        return first_arrivals(rows.fillna(False, ["stored", "set_aside"]), self.catalog)
 
     def _set_aside(self, batch: DataFrame, ids: tuple[int, int] | None) -> None:
         """Append the batch's rows of unknown types to the quarantine table, each once."""
@@ -156,13 +181,13 @@ def start_ingest(
     clean_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    month_hooks: list[MonthHook] | None = None,
-    event_hooks: list[EventHook] | None = None,
+    clean_hooks: list[BatchHook] | None = None,
+    event_hooks: list[BatchHook] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; progress is kept in ``checkpoint_path``."""
-    writer = CleanEventWriter(catalog, clean_path, quarantine_path, month_hooks, event_hooks)
+    writer = CleanEventWriter(catalog, clean_path, quarantine_path, clean_hooks, event_hooks)
     stream = event_feed(spark, feed_path, max_files_per_trigger)
     sink = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_path)
     sink = sink.trigger(availableNow=True) if available_now else sink.trigger(processingTime="1 minute")

@@ -48,7 +48,7 @@ def run_pipeline(
         layout.clean,
         layout.quarantine,
         layout.checkpoint,
-        month_hooks=[counters],
+        clean_hooks=[counters],
         event_hooks=[monthly],
         available_now=True,
         max_files_per_trigger=max_files_per_trigger,

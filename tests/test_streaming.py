@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+from inboxlens.config import DEFAULT_CONFIG
 from inboxlens.schemas import METRIC_CATALOG, METRIC_EVENTS
 from inboxlens.sources.versioned import fresh_folder
-from inboxlens.streaming.cells import MonthlyCells
-from inboxlens.streaming.ingest import CleanEventWriter, read_clean
+from inboxlens.streaming.cells import MonthlyCells, StreamingCounters
+from inboxlens.streaming.ingest import CleanEventWriter, read_clean, repeated_ids
+from inboxlens.streaming.jobs import StreamLayout, run_pipeline
 
 T = datetime(2024, 1, 5, tzinfo=timezone.utc)
 
@@ -68,3 +70,39 @@ def test_monthly_cells_are_added_up_in_two_shuffles(spark, tmp_path):
     result = cells.result(spark)
     assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert [(r["n"], r["people"], r["total"]) for r in result.collect()] == [(3, 1, 3)]
+
+
+def test_a_batch_adds_only_its_own_events_to_the_counters(spark, tmp_path):
+    catalog = spark.createDataFrame([("rcv", "Received Email", None, T, None, 1)], METRIC_CATALOG)
+    catalog.write.parquet(str(tmp_path / "metric_catalog.parquet"))
+    layout = StreamLayout(str(tmp_path / "pipeline"))
+    for rows in ([(i, "rcv", i, 2, 3, "a") for i in range(50)], [(7, "rcv", 7, 2, 4, "a"), (90, "rcv", 7, 2, 4, "a")]):
+        events(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        run_pipeline(spark, str(tmp_path / "feed"), str(tmp_path), layout)
+    log = spark.read.parquet(layout.counters).groupBy("batch_id").sum("n").collect()
+    assert dict(map(tuple, log)) == {0: 50, 1: 1}
+
+
+def test_replayed_batches_leave_the_counter_cells_as_they_were(spark, tmp_path):
+    catalog = spark.createDataFrame([("rcv", "Received Email", None, T, None, 1)], METRIC_CATALOG)
+    counters = StreamingCounters(catalog, DEFAULT_CONFIG, str(tmp_path / "counters"))
+    writer = CleanEventWriter(catalog, str(tmp_path / "clean"), str(tmp_path / "quarantine"), clean_hooks=[counters])
+    writer(events(spark, [(1, "rcv", 7, 2, 2, "a"), (2, "rcv", 8, 2, 2, "a"), (3, "zzz", 8, 2, 2, "a")]), 0)
+    later = events(spark, [(1, "rcv", 7, 2, 9, "a"), (4, "rcv", 7, 4, 9, "a"), (4, "rcv", 7, 4, 9, "a")])
+    writer(later, 1)
+    writer(later, 1)
+    assert [(r["dim1"], r["n"], r["people"]) for r in counters.sums.cells(spark).collect()] == [("a", 3, 2)]
+
+
+def test_only_repeated_and_stored_events_are_compared(spark):
+    batch = events(spark, [(i, "rcv", i, 2, 3, "a") for i in (1, 2, 2, 3, 4)])
+    clean, quarantined = (spark.createDataFrame([(i,), (9,)], "event_id long") for i in (3, 4))
+    found = repeated_ids(batch, clean, quarantined).collect()
+    assert sorted(map(tuple, found)) == [(2, False, False), (3, True, False), (4, False, True)]
+
+
+def test_rows_without_an_id_count_as_one_event(spark, tmp_path):
+    catalog = spark.createDataFrame([("rcv", "Received Email", None, T, None, 1)], METRIC_CATALOG)
+    writer = CleanEventWriter(catalog, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    writer(events(spark, [(None, "rcv", 7, 2, 4, "b"), (None, "rcv", 8, 2, 3, "a"), (1, "rcv", 8, 2, 3, "c")]), 0)
+    assert sorted(r["message_id"] for r in read_clean(spark, str(tmp_path / "clean")).collect()) == ["a", "c"]
