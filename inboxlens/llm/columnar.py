@@ -8,6 +8,7 @@ characters or words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -119,11 +120,28 @@ def pieces(batch: pa.RecordBatch, size: int = PIECE_BYTES) -> Iterator[pa.Record
         yield batch.slice(start, step)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to the Arrow batches of ``df``, in slices of bounded size."""
+def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at least ``size`` bytes, but for the last."""
+    held = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(b.nbytes for b in held) >= size):
+            whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+            yield whole
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, least: int = 0
+) -> DataFrame:
+    """Apply ``function`` to the Arrow batches of ``df``, in slices of bounded size.
+
+    Batches of under ``least`` bytes are joined first, for functions that cost much for each call.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in joined_batches(batches, least) if least else batches:
             for piece in pieces(batch):
                 yield function(piece)
 
@@ -131,14 +149,19 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
 
 
 def with_text_values(
-    docs: DataFrame, keep: list[str], function: Callable[[pa.Array], list[pa.Array]], fields: str, text: str = "text"
+    docs: DataFrame,
+    keep: list[str],
+    function: Callable[[pa.Array], list[pa.Array]],
+    fields: str,
+    text: str = "text",
+    least: int = 0,
 ) -> DataFrame:
     """Compute values from each row's text, next to the row itself.
 
     Returns a column ``doc``, a struct of the columns ``keep`` of ``docs``, and
     the columns ``fields`` that ``function`` makes from the array of texts. As
     the row stays inside its struct, no column of ``docs`` can clash with a new
-    one.
+    one. ``least`` is that of ``map_batches``.
     """
     inside = text in keep
     source = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), *([] if inside else [docs[text].alias("text")]))
@@ -151,4 +174,4 @@ def with_text_values(
         return pa.RecordBatch.from_arrays([rows, *function(texts)], names)
 
     names = ["doc", *[f.split()[0] for f in fields.split(", ")]]
-    return map_batches(source, run, schema)
+    return map_batches(source, run, schema, least)

@@ -35,6 +35,8 @@ WINDOW = 13
 # A document is contaminated if at least one word in this many lies in a benchmark passage.
 WORDS_FOR_ONE_HIT = 20
 BLOCK_BYTES = 64 << 20
+# Texts that are searched at a time, at least: each search goes through the whole benchmark.
+SEARCHED_BYTES = 4 << 20
 
 # Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 WORD_BYTES = LOWER.copy()
@@ -203,7 +205,7 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFra
     folder = fresh_folder(docs.sparkSession, "benchmark-blocks")
     items.repartition(1 + size // BLOCK_BYTES).write.parquet(folder)
     blocks = files.listed(folder, ".parquet")
-    return with_text_values(docs, keep, lambda texts: hits(texts, blocks), HIT_FIELDS)
+    return with_text_values(docs, keep, lambda texts: hits(texts, blocks), HIT_FIELDS, least=SEARCHED_BYTES)
 
 
 def contaminated() -> Column:

@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.llm.columnar import pieces, ranges, string_array, text_buffers
+from inboxlens.llm.columnar import joined_batches, pieces, ranges, string_array, text_buffers
 from inboxlens.llm.piece_tokens import SPACE
 from inboxlens.llm.storage import small_batches, stored
 from inboxlens.llm.text_parts import PartTokens
@@ -329,17 +329,6 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in batches of at least ``size`` bytes, but for the last."""
-    held = []
-    for batch in chain(batches, [None]):
-        if held and (batch is None or sum(b.nbytes for b in held) >= size):
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held = []
-        if batch is not None and batch.num_rows:
-            held.append(batch)
-
-
 def sliced_links(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Aligned documents and the different links of each slice of them, with the columns ``SLICES``."""
 
